@@ -48,8 +48,10 @@ def _mover(damping: float, seed: int, step: int):
                 out_corpus.extend([corpus] * len(hit))
                 out_title.extend(links[j] for j in hit)
                 out_count.extend(int(split[j]) for j in hit)
-            yield pd.DataFrame({"corpus": out_corpus, "title": out_title,
-                                "walkers": pd.Series(out_count, dtype="int64")})
+            if out_count:
+                yield pd.DataFrame({"corpus": pd.Series(out_corpus, dtype=object),
+                                    "title": pd.Series(out_title, dtype=object),
+                                    "walkers": pd.Series(out_count, dtype="int64")})
     return move
 
 
