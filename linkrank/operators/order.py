@@ -17,7 +17,8 @@ from linkrank.functions.ranks import rank_key, rank_text
 from linkrank.sources.storage import materialize
 
 # Report order: highest key first, ties by title in code-point order.
-REPORT_ORDER = (F.col("rank_key").desc(), F.col("title").asc())
+def report_order() -> list[Column]:
+    return [F.col("rank_key").desc(), F.col("title").asc()]
 
 
 def quantize_ranks(ranks: DataFrame, keys=("corpus",)) -> DataFrame:
@@ -67,7 +68,7 @@ def number_rows(df: DataFrame, groups: list[str], order: list[Column],
 def sort_ranks(keyed: DataFrame, keys=("corpus",)) -> DataFrame:
     """keys + (position, title, rank_key): every node, highest key first."""
     numbered = number_rows(keyed.select(*keys, "title", "rank_key"), list(keys),
-                           list(REPORT_ORDER))
+                           report_order())
     return numbered.select(*keys, "position", "title", "rank_key")
 
 
@@ -78,7 +79,7 @@ def top_k(keyed: DataFrame, k: int = 10, keys=("corpus",), extra=()) -> DataFram
     """
     if k < 0:
         raise ValueError("k must be at least 0")
-    window = Window.partitionBy(*keys).orderBy(*REPORT_ORDER)
+    window = Window.partitionBy(*keys).orderBy(*report_order())
     return (keyed.select(*keys, "title", "rank_key", *extra,
                          F.row_number().over(window).cast("bigint").alias("position"))
             .where(F.col("position") <= k)

@@ -26,7 +26,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING, as_damping, damped, rank_key
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import materialize, session_settings
+
+# The rank join is co-partitioned with the static adjacency, so a runtime
+# bloom filter on it would rescan the adjacency every iteration for no saving.
+LOOP_SETTINGS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
+                 "spark.sql.adaptive.enabled": "false"}
 
 
 @dataclass
@@ -90,7 +95,9 @@ def prepare_graph(pages: DataFrame, keys=("corpus",)) -> RankGraph:
                  .select(*keys, "title", "links",
                          F.size("links").cast("int").alias("out_degree"))
                  .persist())
-    nodes = node_titles(pages, keys).repartition(n, *keys, "title").persist()
+    # Sorted within partitions so the per-iteration merge join skips its sort.
+    nodes = (node_titles(pages, keys).repartition(n, *keys, "title")
+             .sortWithinPartitions(*keys, "title").persist())
     return RankGraph(adjacency=adjacency, nodes=nodes, keys=keys, pages=pages)
 
 
@@ -147,11 +154,12 @@ def iterate(ranks: DataFrame, graph: RankGraph, iterations: int,
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     current = ranks
-    for i in range(1, iterations + 1):
-        nxt = materialize(rank_step(current, graph, damping))
-        if on_step is not None and on_step(i, current, nxt) is False:
-            return nxt
-        current = nxt
+    with session_settings(ranks.sparkSession, LOOP_SETTINGS):
+        for i in range(1, iterations + 1):
+            nxt = materialize(rank_step(current, graph, damping))
+            if on_step is not None and on_step(i, current, nxt) is False:
+                return nxt
+            current = nxt
     return current
 
 

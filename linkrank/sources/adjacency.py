@@ -16,7 +16,6 @@ from linkrank import schemas
 RANK_FIELD = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # A count field: a whole number.
 COUNT_FIELD = r"^[0-9]+$"
-EMPTY_LINKS = F.array().cast("array<string>")
 
 
 def adjacency_line(title: Column, rank: Column, links: Column) -> Column:
@@ -76,7 +75,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     n = F.size(fields)
     rank_field = F.element_at(fields, 1)
     count_field = F.when(n >= 2, F.element_at(fields, 2))
-    links = F.when(n >= 2, F.slice(fields, 3, F.greatest(n - 2, F.lit(0)))).otherwise(EMPTY_LINKS)
+    links = F.when(n >= 2, F.slice(fields, 3, F.greatest(n - 2, F.lit(0)))).otherwise(F.array().cast("array<string>"))
     count_ok = (count_field.rlike(COUNT_FIELD)
                 & (count_field.try_cast("bigint") == (n - 2).cast("bigint")))
     reason = (F.when(line.isNull() | (tab == 0), F.lit("no_tab"))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import schemas
-from linkrank.operators.order import REPORT_ORDER, number_rows, report_line, sort_tagged
+from linkrank.operators.order import number_rows, report_order, report_line, sort_tagged
 
 
 def check_output(output: str, *inputs: str) -> None:
@@ -38,7 +38,7 @@ def write_ranking(keyed: DataFrame, path: str) -> DataFrame:
     """Sort (corpus, title, rank_key, rank_text) rows and write one report per
     corpus under ``path``; returns the sorted, tagged rows."""
     tagged = sort_tagged(keyed.select("corpus", "title", "rank_key", "rank_text"),
-                         ["corpus"], list(REPORT_ORDER))
+                         ["corpus"], report_order())
     write_report_tagged(tagged, path)
     return tagged
 

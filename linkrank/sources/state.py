@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkrank import schemas
 
@@ -14,7 +15,8 @@ def write_state(state: DataFrame, path: str) -> None:
 
     Ranks are stored as doubles, bit for bit, and links keep their order.
     """
-    state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(path)
+    typed = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.RANK_STATE.fields]
+    state.select(*typed).write.mode("overwrite").parquet(path)
 
 
 def read_state(spark: SparkSession, path: str) -> DataFrame:
