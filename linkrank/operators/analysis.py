@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING, rank_key
 from linkrank.operators import order, rank
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import materialize, session_settings
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -77,25 +77,26 @@ def pagerank_until_converged(pages: DataFrame, eps: float = 1e-4, max_iterations
     current = graph.start_ranks()
     active = graph
     try:
-        for i in range(1, max_iterations + 1):
-            nxt = materialize(rank.rank_step(current, active, damping))
-            moved = (step_changes(current, nxt, ["corpus"]).groupBy("corpus")
-                     .agg(F.max("change").alias("max_change")))
-            # One row per corpus still iterating: bounded control data.
-            flags = {r.corpus: r.max_change <= eps or i == max_iterations
-                     for r in moved.collect()}
-            done = [c for c, stop in flags.items() if stop]
-            going = [c for c, stop in flags.items() if not stop]
-            if done:
-                finished.append(nxt.where(F.col("corpus").isin(done))
-                                .withColumn("iterations", F.lit(i)))
-            if not going:
-                break
-            current = nxt.where(F.col("corpus").isin(going))
-            active = rank.RankGraph(
-                adjacency=graph.adjacency.where(F.col("corpus").isin(going)),
-                nodes=graph.nodes.where(F.col("corpus").isin(going)),
-                keys=graph.keys, pages=graph.pages)
+        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+            for i in range(1, max_iterations + 1):
+                nxt = materialize(rank.rank_step(current, active, damping))
+                moved = (step_changes(current, nxt, ["corpus"]).groupBy("corpus")
+                         .agg(F.max("change").alias("max_change")))
+                # One row per corpus still iterating: bounded control data.
+                flags = {r.corpus: r.max_change <= eps or i == max_iterations
+                         for r in moved.collect()}
+                done = [c for c, stop in flags.items() if stop]
+                going = [c for c, stop in flags.items() if not stop]
+                if done:
+                    finished.append(nxt.where(F.col("corpus").isin(done))
+                                    .withColumn("iterations", F.lit(i)))
+                if not going:
+                    break
+                current = nxt.where(F.col("corpus").isin(going))
+                active = rank.RankGraph(
+                    adjacency=graph.adjacency.where(F.col("corpus").isin(going)),
+                    nodes=graph.nodes.where(F.col("corpus").isin(going)),
+                    keys=graph.keys, pages=graph.pages)
         result = materialize(_union(finished)) if finished else None
     finally:
         graph.release()
@@ -106,9 +107,17 @@ def pagerank_until_converged(pages: DataFrame, eps: float = 1e-4, max_iterations
                          F.col("iterations").cast("int").alias("iterations"))
 
 
-def ranks_with_previous(pages: DataFrame, iterations: int,
-                        damping: float = DEFAULT_DAMPING):
-    """(previous, final, edges): ranks after N - 1 and N iterations, and the edges."""
+def top_contributors(pages: DataFrame, iterations: int = 1,
+                     damping: float = DEFAULT_DAMPING, nodes: int = 10,
+                     sources: int = 3) -> DataFrame:
+    """(corpus, node_position, node, source_position, source, contribution).
+
+    For each of the top ``nodes`` nodes of each corpus, the ``sources`` linking
+    pages that sent it the most rank in the last iteration: the page's rank
+    after N - 1 iterations over its out-degree. Only edges into the top nodes
+    are expanded, and the top-k windows are limited inside each task, so a hub
+    with millions of in-links ships only a few candidate rows per task.
+    """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
     graph = rank.prepare_graph(pages)
@@ -116,44 +125,32 @@ def ranks_with_previous(pages: DataFrame, iterations: int,
 
     def keep(i: int, previous: DataFrame, current: DataFrame) -> bool:
         if i == iterations:
-            kept["previous"] = materialize(previous) if i == 1 else previous
+            kept["previous"] = previous
         return True
 
     try:
         final = rank.iterate(graph.start_ranks(), graph, iterations, damping, on_step=keep)
-        edges = materialize(rank.edges_of(graph.adjacency))
-    finally:
-        graph.release()
-    return kept["previous"], final, edges
-
-
-def top_contributors(pages: DataFrame, iterations: int = 1,
-                     damping: float = DEFAULT_DAMPING, nodes: int = 10,
-                     sources: int = 3) -> DataFrame:
-    """(corpus, node_position, node, source_position, source, contribution).
-
-    For each of the top ``nodes`` nodes of each corpus, the ``sources`` linking
-    pages that sent it the most rank in the last iteration. Top-k windows are
-    limited inside each task, so a hub with millions of in-links ships only a
-    few candidate rows per task.
-    """
-    previous, final, edges = ranks_with_previous(pages, iterations, damping)
-    keyed = final.select("corpus", "title", rank_key(F.col("rank")).alias("rank_key"))
-    top = (order.top_k(keyed, nodes)
-           .select("corpus", F.col("position").alias("node_position"),
-                   F.col("title").alias("dst")))
-    sent = (edges.join(top, ["corpus", "dst"])
-            .join(previous.select("corpus", F.col("title").alias("src"), "rank"), ["corpus", "src"])
-            .select("corpus", "node_position", F.col("dst").alias("node"),
-                    F.col("src").alias("source"),
-                    (F.col("rank") / F.col("out_degree")).alias("contribution")))
-    window = Window.partitionBy("corpus", "node_position").orderBy(
-        F.col("contribution").desc(), F.col("source").asc())
-    return (sent.select("*", F.row_number().over(window).alias("source_position"))
+        keyed = final.select("corpus", "title", rank_key(F.col("rank")).alias("rank_key"))
+        top = (order.top_k(keyed, nodes)
+               .select("corpus", F.col("position").alias("node_position"),
+                       F.col("title").alias("dst")))
+        edges = rank.edges_of(graph.adjacency).join(top, ["corpus", "dst"])
+        sent = (edges.join(kept["previous"].select("corpus", F.col("title").alias("src"), "rank"),
+                           ["corpus", "src"])
+                .select("corpus", "node_position", F.col("dst").alias("node"),
+                        F.col("src").alias("source"),
+                        (F.col("rank") / F.col("out_degree")).alias("contribution")))
+        window = Window.partitionBy("corpus", "node_position").orderBy(
+            F.col("contribution").desc(), F.col("source").asc())
+        result = materialize(
+            sent.select("*", F.row_number().over(window).alias("source_position"))
             .where(F.col("source_position") <= sources)
             .select("corpus", "node_position", "node",
                     F.col("source_position").cast("int").alias("source_position"),
                     "source", "contribution"))
+    finally:
+        graph.release()
+    return result
 
 
 def rank_variants(pages: DataFrame, settings: DataFrame, variants: list[str]) -> DataFrame:
@@ -171,14 +168,15 @@ def rank_variants(pages: DataFrame, settings: DataFrame, variants: list[str]) ->
     try:
         current = (graph.pages.join(settings, "corpus")
                    .select(*variants, "corpus", "title", F.lit(1.0).alias("rank")))
-        for i in range(1, (max_iterations or 0) + 1):
-            step_graph = rank.RankGraph(
-                adjacency=vgraph.adjacency,
-                nodes=vgraph.nodes.where(F.col("iterations") >= i),
-                keys=vgraph.keys, variants=vgraph.variants)
-            nxt = materialize(rank.rank_step(current, step_graph, None))
-            finished.append(nxt.where(F.col("iterations") == i))
-            current = nxt.where(F.col("iterations") > i)
+        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+            for i in range(1, (max_iterations or 0) + 1):
+                step_graph = rank.RankGraph(
+                    adjacency=vgraph.adjacency,
+                    nodes=vgraph.nodes.where(F.col("iterations") >= i),
+                    keys=vgraph.keys, variants=vgraph.variants)
+                nxt = materialize(rank.rank_step(current, step_graph, None))
+                finished.append(nxt.where(F.col("iterations") == i))
+                current = nxt.where(F.col("iterations") > i)
         result = materialize(_union(finished)) if finished else None
     finally:
         vgraph.release()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING, rank_key
 from linkrank.operators import rank
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import materialize, session_settings
 
 MOVES_SCHEMA = "corpus string, title string, walkers bigint"
 
@@ -66,20 +66,21 @@ def monte_carlo_rank(pages: DataFrame, walks: int = 32, damping: float = DEFAULT
     graph = rank.prepare_graph(pages)
     visits: list[DataFrame] = []
     try:
-        walkers = materialize(graph.nodes.select(
-            "corpus", "title", F.lit(int(walks)).cast("bigint").alias("walkers")))
-        step = 0
-        while True:
-            visits.append(walkers)
-            step += 1
-            joined = walkers.join(graph.adjacency.select("corpus", "title", "links"),
-                                  ["corpus", "title"])
-            moved = (joined.select("corpus", "links", "walkers")
-                     .mapInPandas(_mover(damping, seed, step), MOVES_SCHEMA)
-                     .groupBy("corpus", "title").agg(F.sum("walkers").alias("walkers")))
-            walkers = materialize(moved)
-            if walkers.isEmpty():
-                break
+        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+            walkers = materialize(graph.nodes.select(
+                "corpus", "title", F.lit(int(walks)).cast("bigint").alias("walkers")))
+            step = 0
+            while True:
+                visits.append(walkers)
+                step += 1
+                joined = walkers.join(graph.adjacency.select("corpus", "title", "links"),
+                                      ["corpus", "title"])
+                moved = (joined.select("corpus", "links", "walkers")
+                         .mapInPandas(_mover(damping, seed, step), MOVES_SCHEMA)
+                         .groupBy("corpus", "title").agg(F.sum("walkers").alias("walkers")))
+                walkers = materialize(moved)
+                if walkers.isEmpty():
+                    break
         total = (reduce(lambda a, b: a.unionByName(b), visits)
                  .groupBy("corpus", "title").agg(F.sum("walkers").alias("visits")))
         result = materialize(

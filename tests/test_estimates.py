@@ -51,12 +51,20 @@ def test_rank_quantiles(spark, pages):
 
 
 def test_random_walks_approach_the_fixed_point(spark):
+    import numpy as np
     rows = [("w", "A", ["B", "C"]), ("w", "B", ["C"]), ("w", "C", ["A"]), ("w", "D", ["C", "E"]),
             ("w", "E", [])]
+    d = 0.85
+    names = ["A", "B", "C", "D", "E"]
+    index = {n: i for i, n in enumerate(names)}
+    step = np.zeros((5, 5))
+    for _, src, links in rows:
+        for dst in links:
+            step[index[src], index[dst]] = 1.0 / len(links)
+    # Fixed point of r = (1 - d) + d * r P, solved directly.
+    exact = (1 - d) * np.linalg.solve((np.eye(5) - d * step).T, np.ones(5))
     small = spark.createDataFrame(rows, "corpus string, title string, links array<string>")
-    exact = {r.title: r.rank for r in
-             analysis.pagerank_until_converged(small, eps=1e-10, max_iterations=500).collect()}
     est = {r.title: r.rank for r in walks.monte_carlo_rank(small, walks=4000, seed=3).collect()}
-    assert est.keys() == exact.keys()
-    for k, v in exact.items():
-        assert est[k] == pytest.approx(v, rel=0.05)
+    assert sorted(est) == names
+    for name in names:
+        assert est[name] == pytest.approx(exact[index[name]], rel=0.05)
