@@ -14,7 +14,7 @@ from linkrank.functions.ranks import DEFAULT_DAMPING, rank_key
 from linkrank.operators import analysis, order, parse, rank
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import materialize
-from linkrank.sources.tables import read_dump
+from linkrank.sources.tables import read_dump, read_dump_text
 
 
 def check_iterations(iterations: int) -> None:
@@ -37,25 +37,31 @@ def ranked_report(ranks: DataFrame, out_path: str) -> DataFrame:
 
 
 def rank_dump(spark: SparkSession, dump_path: str, out_path: str, iterations: int,
-              damping: float = DEFAULT_DAMPING) -> DataFrame:
+              damping: float = DEFAULT_DAMPING, text_corpus: str | None = None) -> DataFrame:
     """Read a dump, rank each corpus ``iterations`` times and write each
     corpus's full ordered report under ``out_path``.
 
-    Returns (corpus, position, title, rank_key, rank_text) for every node.
+    ``dump_path`` is a dump table (line_id, corpus, page), or, when
+    ``text_corpus`` is given, a plain-text file or folder with one whole page
+    per line, all of that corpus. Returns (corpus, position, title, rank_key,
+    rank_text) for every node.
     """
     check_iterations(iterations)
     check_damping(damping)
     report.check_output(out_path, dump_path)
-    pages = parse.pages_of(read_dump(spark, dump_path))
+    dump = (read_dump(spark, dump_path) if text_corpus is None
+            else read_dump_text(spark, dump_path, text_corpus))
+    pages = parse.pages_of(dump)
     ranks = rank.pagerank(pages, iterations, damping)
     return ranked_report(ranks, out_path)
 
 
 def rank_top10(spark: SparkSession, dump_path: str, out_path: str, iterations: int,
-               damping: float = DEFAULT_DAMPING, k: int = 10) -> DataFrame:
+               damping: float = DEFAULT_DAMPING, k: int = 10,
+               text_corpus: str | None = None) -> DataFrame:
     """Run ``rank_dump``, then read the head of each written report:
     (corpus, position, line) for positions 1..k."""
-    rank_dump(spark, dump_path, out_path, iterations, damping)
+    rank_dump(spark, dump_path, out_path, iterations, damping, text_corpus)
     return report.read_report(spark, out_path).where(F.col("position") <= k)
 
 

@@ -114,3 +114,13 @@ def test_text_snapshots(spark, make_dump, scratch):
     assert step0[0] == "A\t1.0||2||B||C"
     step2 = [l for p in glob.glob(f"{out}/step=2/corpus=w/part-*") for l in open(p).read().splitlines()]
     assert len(step2) == 7 and any(l.startswith("Ghost\t") and l.endswith("||0") for l in step2)
+
+
+def test_plain_text_dump(spark, scratch):
+    path = f"{scratch}/dump.txt"
+    with open(path, "w", encoding="utf-8") as handle:
+        handle.write("\n".join(GOLDEN) + "\n")
+    out = f"{scratch}/text-report"
+    rows = jobs.rank_top10(spark, path, out, 2, text_corpus="scowiki").collect()
+    assert [r.line for r in sorted(rows, key=lambda r: r.position)] == REPORT_AFTER_TWO
+    assert {r.corpus for r in rows} == {"scowiki"}
