@@ -40,9 +40,13 @@ def rank_trace(pages: DataFrame, iterations: int = 10,
     which the update drops. rank_sum_i = (1 - d) * nodes + d * (rank_sum_{i-1} - lost_i).
     """
     graph = rank.prepare_graph(pages)
-    stats: list[DataFrame] = []
+    steps: list[tuple[int, DataFrame, DataFrame]] = []
 
-    def record(i: int, previous: DataFrame, current: DataFrame) -> bool:
+    def keep(i: int, previous: DataFrame, current: DataFrame) -> bool:
+        steps.append((i, previous, current))
+        return True
+
+    def stats(i: int, previous: DataFrame, current: DataFrame) -> DataFrame:
         totals = current.groupBy("corpus").agg(F.count(F.lit(1)).alias("nodes"),
                                                F.sum("rank").alias("rank_sum"))
         lost = (previous.join(graph.adjacency.select("corpus", "title"),
@@ -50,17 +54,19 @@ def rank_trace(pages: DataFrame, iterations: int = 10,
                 .groupBy("corpus").agg(F.sum("rank").alias("lost")))
         moved = (step_changes(previous, current, ["corpus"]).groupBy("corpus")
                  .agg(F.sum("change").alias("l1_change"), F.max("change").alias("max_change")))
-        stats.append(materialize(
-            totals.join(lost, "corpus", "left").join(moved, "corpus", "left")
-            .select("corpus", F.lit(i).alias("iteration"), "nodes", "rank_sum",
-                    F.coalesce("lost", F.lit(0.0)).alias("lost"), "l1_change", "max_change")))
-        return True
+        return (totals.join(lost, "corpus", "left").join(moved, "corpus", "left")
+                .select("corpus", F.lit(i).alias("iteration"), "nodes", "rank_sum",
+                        F.coalesce("lost", F.lit(0.0)).alias("lost"), "l1_change", "max_change"))
 
     try:
-        rank.iterate(graph.start_ranks(), graph, iterations, damping, on_step=record)
+        rank.iterate(graph.start_ranks(), graph, iterations, damping, on_step=keep)
+        # Every step's ranks are already checkpointed; one job computes all
+        # the per-step statistics before the persisted graph is released.
+        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+            result = materialize(_union([stats(*step) for step in steps]))
     finally:
         graph.release()
-    return _union(stats)
+    return result
 
 
 def pagerank_until_converged(pages: DataFrame, eps: float = 1e-4, max_iterations: int = 100,
