@@ -7,6 +7,8 @@ across tasks; no exact distinct set, count table or sort is built.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,9 @@ from linkrank.operators.rank import edges_of
 # Relative standard error of the distinct-count sketch; 5% is five deviations.
 DISTINCT_RSD = 0.01
 # Items tracked by the frequent-items sketch: its count error stays below
-# 3.5 / (0.75 * tracked) of all edges, under 0.001 of them.
+# 3.5 / 16384 of all edges (the sketch rounds its map up to 2^14 entries),
+# well under the half-tenth of a percent between reporting thresholds.
 TRACKED_ITEMS = 10000
-# Upper bound on nodes that can hold 0.9% of a corpus's edges.
-MAX_HEAVY = 112
 QUANTILE_ACCURACY = 10000
 
 
@@ -32,8 +33,16 @@ def approx_distinct_targets(pages: DataFrame) -> DataFrame:
 def approx_top_linked(pages: DataFrame, share: float = 0.01,
                       slack: float = 0.0005) -> DataFrame:
     """(corpus, node, in_degree_estimate) for nodes receiving at least ``share``
-    of their corpus's edges, from one frequent-items aggregate per corpus."""
-    sketch = F.expr(f"approx_top_k(dst, {MAX_HEAVY}, {TRACKED_ITEMS})")
+    of their corpus's edges, from one frequent-items aggregate per corpus.
+
+    Nodes are reported from ``share - slack`` of the edges, so the sketch's
+    small count error can neither drop a node at ``share`` nor admit one far
+    below it. At most 1 / (share - slack) nodes can truly reach that; the
+    sketch returns twice as many candidates so over-counted items cannot crowd
+    out a true one.
+    """
+    most = 2 * math.ceil(1.0 / (share - slack))
+    sketch = F.expr(f"approx_top_k(dst, {most}, {TRACKED_ITEMS})")
     heavy = (edges_of(pages).groupBy("corpus")
              .agg(F.count(F.lit(1)).alias("edges"), sketch.alias("items")))
     return (heavy.select("corpus", "edges", F.explode("items").alias("item"))

@@ -4,7 +4,6 @@ import math
 import random
 import struct
 
-import pytest
 from pyspark.sql import functions as F
 
 from linkrank.sources import adjacency

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, graph, parse, walks
+from linkrank.operators import approx, graph, parse, walks
 from linkrank.sources.tables import read_table
 
 

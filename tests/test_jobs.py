@@ -4,7 +4,6 @@ import glob
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from linkrank.plans import jobs
 from linkrank.sources import report
