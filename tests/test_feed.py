@@ -75,3 +75,27 @@ def test_restart_neither_loses_nor_repeats(spark, scratch):
     assert sorted(ids) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
     daily = {(r.title, str(r.day)): r.changes for r in feed.daily_edits(spark, tables).collect()}
     assert daily[("A", "2021-03-01")] == 3
+
+
+def test_one_file_per_batch_matches_one_batch(spark, scratch):
+    in_order = sorted(EVENTS, key=lambda e: e[6])
+    src = f"{scratch}/src"
+    for n, chunk in enumerate([in_order[:3], in_order[3:6], in_order[6:]]):
+        write_events(spark, chunk, f"{src}/part{n}")
+    import glob
+    import shutil
+    flat = f"{scratch}/flat"
+    shutil.os.makedirs(flat)
+    # Files land in ingest order, as a feed delivers them.
+    for n, path in enumerate(sorted(glob.glob(f"{src}/part*/*.parquet"))):
+        target = f"{flat}/events-{n}.parquet"
+        shutil.copy(path, target)
+        shutil.os.utime(target, (1_600_000_000 + 60 * n, 1_600_000_000 + 60 * n))
+    batched = feed.run_feed(spark, flat, "*.parquet", f"{scratch}/batched", max_files_per_trigger=1)
+    whole = feed.run_feed(spark, flat, "*.parquet", f"{scratch}/whole")
+    # One batch per file, plus any empty batch Spark runs to evict expired state.
+    assert len(glob.glob(f"{scratch}/batched/events/batch=*")) >= 3
+    dump = spark.createDataFrame([], schemas.DUMP_LINES)
+    for read in (lambda t: feed.current_pages(spark, t, dump), lambda t: feed.daily_edits(spark, t),
+                 lambda t: feed.distinct_events(spark, t), lambda t: feed.quarantine_table(spark, t)):
+        assert sorted(read(batched).collect()) == sorted(read(whole).collect())
