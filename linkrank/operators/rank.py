@@ -14,8 +14,8 @@ Plan shape per iteration, designed for graphs far larger than memory:
   and sums them per target with a partial aggregate before the shuffle, so a
   hub that receives a third of all edges still sends one row per map task.
 * The new ranks are the node set left-joined to those sums; ranks are written
-  to the shared checkpoint folder every iteration, which cuts lineage and
-  survives executor loss.
+  to the shared checkpoint folder every second iteration, which bounds
+  lineage and survives executor loss.
 """
 
 from __future__ import annotations
@@ -145,18 +145,24 @@ def rank_step(ranks: DataFrame, graph: RankGraph, damping=DEFAULT_DAMPING) -> Da
 
 
 def iterate(ranks: DataFrame, graph: RankGraph, iterations: int,
-            damping=DEFAULT_DAMPING, on_step=None) -> DataFrame:
-    """Apply ``iterations`` updates; each result is checkpointed to shared storage.
-
-    ``on_step(i, previous, current)`` is called after each update, for callers
-    that trace or stop early; it returns False to stop.
+            damping=DEFAULT_DAMPING, on_step=None, checkpoint_every: int = 2) -> DataFrame:
+    """Apply ``iterations`` updates, checkpointing ranks to shared storage.
+
+    Ranks are checkpointed every ``checkpoint_every`` updates and after the
+    last one: lineage never grows past that many steps, and a lost executor
+    costs at most that many steps of recomputation. ``on_step(i, previous,
+    current)``, for callers that trace or stop early, sees every update
+    checkpointed; it returns False to stop.
     """
     if iterations < 1:
         raise ValueError("iterations must be at least 1")
+    every = 1 if on_step is not None else max(1, int(checkpoint_every))
     current = ranks
     with session_settings(ranks.sparkSession, LOOP_SETTINGS):
         for i in range(1, iterations + 1):
-            nxt = materialize(rank_step(current, graph, damping))
+            nxt = rank_step(current, graph, damping)
+            if i % every == 0 or i == iterations:
+                nxt = materialize(nxt)
             if on_step is not None and on_step(i, current, nxt) is False:
                 return nxt
             current = nxt
