@@ -28,10 +28,15 @@ from pyspark.sql import functions as F
 from linkrank.functions.ranks import DEFAULT_DAMPING, as_damping, damped, rank_key
 from linkrank.sources.storage import materialize, session_settings
 
-# The rank join is co-partitioned with the static adjacency, so a runtime
-# bloom filter on it would rescan the adjacency every iteration for no saving.
+# Settings for the rank loop only. The rank join is co-partitioned with the
+# static adjacency and the sums are pre-aggregated, so adaptive re-planning has
+# nothing to fix and would submit every stage as its own job; a runtime bloom
+# filter would rescan the adjacency every iteration for no saving; and ranks
+# grow with the graph, so they are never broadcast: the merge join needs no
+# shuffle anyway.
 LOOP_SETTINGS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
-                 "spark.sql.adaptive.enabled": "false"}
+                 "spark.sql.adaptive.enabled": "false",
+                 "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 @dataclass
