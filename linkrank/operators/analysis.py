@@ -203,6 +203,9 @@ def damping_sweep(pages: DataFrame, iterations: int = 1, dampings=SWEEP_DAMPINGS
                 .select("corpus", F.explode(values).alias("damping"))
                 .withColumn("iterations", F.lit(int(iterations))))
     ranked = rank_variants(pages, settings, ["damping"])
+    if ranked is None:
+        return pages.sparkSession.createDataFrame(
+            [], "corpus string, damping double, position bigint, title string, rank_key bigint")
     return (order.top_k(ranked, k, keys=("corpus", "damping"))
             .select("corpus", "damping", "position", "title", "rank_key"))
 

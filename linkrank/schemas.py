@@ -66,12 +66,6 @@ LINEITEM = T.StructType([
     T.StructField("l_linenumber", T.IntegerType()),
 ])
 
-# Report text as written to disk and read back; corpus comes from the folder name.
-REPORT_TEXT = T.StructType([
-    T.StructField("value", T.StringType()),
-    T.StructField("corpus", T.StringType()),
-])
-
 TABLES = {
     "dump_lines": DUMP_LINES,
     "page_events": PAGE_EVENTS,

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank import schemas
+from linkrank.sources.storage import read_text_by, write_text_by
 
 # A rank field: optional sign, digits, optional fraction, optional exponent.
 RANK_FIELD = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
@@ -53,8 +54,7 @@ def encode_state(state: DataFrame, keys=("corpus",)) -> tuple[DataFrame, DataFra
 
 def write_adjacency_lines(lines: DataFrame, path: str, keys=("corpus",)) -> None:
     """Write keys + (line) as text, one folder per corpus, replacing earlier output."""
-    (lines.select(F.col("line").alias("value"), *keys)
-     .write.mode("overwrite").partitionBy(*keys).text(path))
+    write_text_by(lines.select(F.col("line").alias("value"), *keys), path, keys)
 
 
 def write_adjacency(state: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
@@ -113,8 +113,7 @@ def read_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     """Read adjacency text written by ``write_adjacency_lines`` back into
     (corpus, line) rows."""
-    return (spark.read.schema(schemas.REPORT_TEXT).text(path)
-            .select("corpus", F.col("value").alias("line")))
+    return read_text_by(spark, path, ["corpus"]).select("corpus", F.col("value").alias("line"))
 
 
 def settle_conflicts(valid: DataFrame) -> tuple[DataFrame, DataFrame]:

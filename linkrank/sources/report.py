@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank import schemas
+from linkrank.sources.storage import read_text_by, write_text_by
 from linkrank.operators.order import number_rows, report_order, report_line, sort_tagged
 
 
@@ -29,9 +29,9 @@ def write_report_tagged(tagged: DataFrame, path: str, keys=("corpus",)) -> None:
 
     Each corpus gets its own folder of part files, replacing earlier output.
     """
-    (tagged.sortWithinPartitions("_task", "_seq")
-     .select(report_line(F.col("rank_text"), F.col("title")).alias("value"), *keys)
-     .write.mode("overwrite").partitionBy(*keys).text(path))
+    lines = (tagged.sortWithinPartitions("_task", "_seq")
+             .select(report_line(F.col("rank_text"), F.col("title")).alias("value"), *keys))
+    write_text_by(lines, path, keys)
 
 
 def write_ranking(keyed: DataFrame, path: str) -> DataFrame:
@@ -45,7 +45,7 @@ def write_ranking(keyed: DataFrame, path: str) -> DataFrame:
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """(corpus, position, line): a written report read back in file and line order."""
-    lines = (spark.read.schema(schemas.REPORT_TEXT).text(path)
+    lines = (read_text_by(spark, path, ["corpus"])
              .select("corpus", F.col("value").alias("line"),
                      F.col("_metadata.file_name").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),

@@ -11,6 +11,7 @@ import uuid
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -56,3 +57,31 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store)."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hadoop_path))
+
+
+def write_text_by(df: DataFrame, path: str, keys) -> None:
+    """Write a ``value`` column as text, one folder per key value, replacing
+    earlier output at ``path``. An empty input still replaces it, with an
+    empty folder (Spark's partitioned text writer rejects empty input)."""
+    if df.isEmpty():
+        df.select("value").write.mode("overwrite").text(path)
+    else:
+        df.write.mode("overwrite").partitionBy(*keys).text(path)
+
+
+def read_text_by(spark: SparkSession, path: str, keys) -> DataFrame:
+    """Read text written by ``write_text_by``: ``value`` plus the key columns,
+    taken from the folder names as strings (a corpus named '007' stays '007')."""
+    with session_settings(spark, {"spark.sql.sources.partitionColumnTypeInference.enabled": "false"}):
+        df = spark.read.text(path)
+    for key in keys:
+        if key not in df.columns:
+            df = df.withColumn(key, F.lit(None).cast("string"))
+    return df.select("value", *keys)

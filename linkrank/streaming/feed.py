@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from linkrank import schemas
 from linkrank.functions import text
+from linkrank.sources.storage import path_exists
 
 # How far the feed may run out of ingest order before a copy is missed.
 DEDUPE_DELAY = "1 hour"
@@ -166,6 +167,9 @@ def run_feed(spark: SparkSession, folder: str, file_glob: str, out_root: str,
 
 
 def _read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Per-batch outputs; none yet (an empty feed) reads as no rows."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
