@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linkrank.functions import text
 from linkrank.operators import parse
 from linkrank.operators.rank import edges_of, node_titles
+from linkrank.sources.storage import materialize
 
 
 def edge_list(pages: DataFrame) -> DataFrame:
@@ -132,7 +133,8 @@ def corpus_summary(dump: DataFrame) -> DataFrame:
     """Per corpus: lines, article_lines, pages, dangling, edges, self_links,
     nodes and missing (red-link targets). nodes = pages + missing."""
     lines = dump.groupBy("corpus").agg(F.count(F.lit(1)).alias("lines"))
-    articles = parse.distinct_links(dump)
+    # Parsed once and written to shared storage: every count below reads it.
+    articles = materialize(parse.distinct_links(dump))
     article_lines = articles.groupBy("corpus").agg(F.count(F.lit(1)).alias("article_lines"))
     pages = parse.dedupe_pages(articles)
     page_stats = pages.groupBy("corpus").agg(

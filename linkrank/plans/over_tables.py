@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, walks
 from linkrank.plans import jobs
 from linkrank.sources import adjacency, report, state as state_io
-from linkrank.sources.storage import scratch_path
+from linkrank.sources.storage import materialize, scratch_path
 from linkrank.sources.tables import read_table, table_path
 from linkrank.streaming import feed
 
@@ -33,6 +33,12 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return parse.pages_of(_dump(spark, folder))
 
 
+def _shared_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed pages written once to shared storage, for jobs that read them in
+    several branches: the dump is parsed once instead of once per branch."""
+    return materialize(_pages(spark, folder))
+
+
 def _state(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "rank_state")
 
@@ -97,11 +103,11 @@ def edge_list(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def node_set(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.node_set(_pages(spark, folder))
+    return graph.node_set(_shared_pages(spark, folder))
 
 
 def missing_targets(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.missing_targets(_pages(spark, folder))
+    return graph.missing_targets(_shared_pages(spark, folder))
 
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,11 +115,11 @@ def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.in_degrees(_pages(spark, folder))
+    return graph.in_degrees(_shared_pages(spark, folder))
 
 
 def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.degree_histogram(_pages(spark, folder))
+    return graph.degree_histogram(_shared_pages(spark, folder))
 
 
 def self_links(spark: SparkSession, folder: str) -> DataFrame:
@@ -137,7 +143,7 @@ def link_form_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowercase_titles(spark: SparkSession, folder: str) -> DataFrame:
-    return graph.lowercase_titles(_pages(spark, folder))
+    return graph.lowercase_titles(_shared_pages(spark, folder))
 
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -332,7 +338,7 @@ def stream_upsert_dump(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _feed_graph(spark: SparkSession, folder: str) -> DataFrame:
-    return parse.pages_of(feed.pages_as_dump(_current_pages(spark, folder)))
+    return materialize(parse.pages_of(feed.pages_as_dump(_current_pages(spark, folder))))
 
 
 def stream_link_graph(spark: SparkSession, folder: str) -> DataFrame:
