@@ -11,7 +11,7 @@ checked AS (
          CASE WHEN len(fields) >= 2 THEN fields[3:] ELSE []::VARCHAR[] END AS links
   FROM parsed
 ),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN tab = 0 OR tab IS NULL THEN 'no_tab'
     WHEN title = '' THEN 'empty_title'
@@ -22,4 +22,4 @@ judged AS (
   END AS reason
   FROM checked
 )
-SELECT line_id, corpus, reason, line FROM judged WHERE reason IS NOT NULL
+SELECT line_id, corpus, reason, line FROM classified WHERE reason IS NOT NULL

@@ -11,7 +11,7 @@ checked AS (
          CASE WHEN len(fields) >= 2 THEN fields[3:] ELSE []::VARCHAR[] END AS links
   FROM parsed
 ),
-judged AS (
+classified AS (
   SELECT *, CASE
     WHEN tab = 0 OR tab IS NULL THEN 'no_tab'
     WHEN title = '' THEN 'empty_title'
@@ -22,7 +22,7 @@ judged AS (
   END AS reason
   FROM checked
 ),
-valid AS (SELECT corpus, title, step, CAST(rank_field AS DOUBLE) AS rank, links FROM judged WHERE reason IS NULL),
+valid AS (SELECT corpus, title, step, CAST(rank_field AS DOUBLE) AS rank, links FROM classified WHERE reason IS NULL),
 grouped AS (
   SELECT corpus, title, count(DISTINCT (rank, links, step)) AS versions,
          min(step) AS step, min(rank) AS rank, min(links) AS links

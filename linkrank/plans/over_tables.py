@@ -21,7 +21,7 @@ from linkrank.sources.tables import read_table, table_path
 from linkrank.streaming import feed
 
 # Iterations used where a job requires a count and the caller gives none:
-# the default run of the original launcher ranks with one iteration.
+# one, the usual default run.
 DEFAULT_ITERATIONS = 1
 
 
