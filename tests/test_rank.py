@@ -199,3 +199,23 @@ def test_until_converged_stops_per_corpus(spark):
 def test_iterations_below_one_are_rejected(golden_pages):
     with pytest.raises(ValueError):
         rank.pagerank(golden_pages, 0)
+
+
+def test_lost_cached_blocks_recompute_to_the_same_ranks(spark):
+    pages = random_pages(spark, 17)
+    whole = {(r.corpus, r.title): r.rank for r in rank.pagerank(pages, 4).collect()}
+    graph = rank.prepare_graph(pages)
+
+    def drop_caches(i, previous, current):
+        # As if the executors holding the cached graph were lost after step 2.
+        if i == 2:
+            graph.adjacency.unpersist(blocking=True)
+            graph.nodes.unpersist(blocking=True)
+        return True
+
+    try:
+        final = rank.iterate(graph.start_ranks(), graph, 4, on_step=drop_caches)
+        got = {(r.corpus, r.title): r.rank for r in final.collect()}
+    finally:
+        graph.release()
+    assert got == whole
