@@ -311,24 +311,25 @@ def rank_dump_text_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 # The change feed.
 
-def _feed(spark: SparkSession, folder: str) -> feed.FeedTables:
-    return feed.run_feed(spark, folder, "page_events.parquet", scratch_path(spark, "feed"))
+def _feed(spark: SparkSession, folder: str, *outputs: str) -> feed.FeedTables:
+    return feed.run_feed(spark, folder, "page_events.parquet", scratch_path(spark, "feed"),
+                         outputs=outputs)
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.distinct_events(spark, _feed(spark, folder))
+    return feed.distinct_events(spark, _feed(spark, folder, "events"))
 
 
 def stream_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.quarantine_table(spark, _feed(spark, folder))
+    return feed.quarantine_table(spark, _feed(spark, folder, "quarantine"))
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.late_events(feed.distinct_events(spark, _feed(spark, folder)))
+    return feed.late_events(feed.distinct_events(spark, _feed(spark, folder, "events")))
 
 
 def _current_pages(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _feed(spark, folder)
+    tables = _feed(spark, folder, "changes")
     merged = feed.current_pages(spark, tables, _dump(spark, folder))
     return feed.write_page_table(merged, tables.pages)
 
@@ -361,7 +362,7 @@ def stream_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_daily_edits(spark: SparkSession, folder: str) -> DataFrame:
-    return feed.daily_edits(spark, _feed(spark, folder))
+    return feed.daily_edits(spark, _feed(spark, folder, "daily"))
 
 
 def rank_changes_after_feed(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,33 +132,48 @@ def daily_counts(changes: DataFrame) -> DataFrame:
                  F.count(F.when(F.col("action") == "edit", 1)).alias("edits")))
 
 
-def _write_batch(tables: FeedTables):
+FEED_OUTPUTS = ("events", "quarantine", "changes", "daily")
+
+
+def _write_batch(tables: FeedTables, outputs):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             part = f"batch={batch_id}"
-            batch.write.mode("overwrite").parquet(f"{tables.events}/{part}")
-            quarantined(batch).write.mode("overwrite").parquet(f"{tables.quarantine}/{part}")
+            if "events" in outputs:
+                batch.write.mode("overwrite").parquet(f"{tables.events}/{part}")
+            if "quarantine" in outputs:
+                quarantined(batch).write.mode("overwrite").parquet(f"{tables.quarantine}/{part}")
             changes = valid_changes(batch)
-            newest_change(changes).write.mode("overwrite").parquet(f"{tables.changes}/{part}")
-            daily_counts(changes).write.mode("overwrite").parquet(f"{tables.daily}/{part}")
+            if "changes" in outputs:
+                newest_change(changes).write.mode("overwrite").parquet(f"{tables.changes}/{part}")
+            if "daily" in outputs:
+                daily_counts(changes).write.mode("overwrite").parquet(f"{tables.daily}/{part}")
         finally:
             batch.unpersist()
     return write
 
 
 def run_feed(spark: SparkSession, folder: str, file_glob: str, out_root: str,
-             max_files_per_trigger: int | None = None) -> FeedTables:
+             max_files_per_trigger: int | None = None, outputs=FEED_OUTPUTS,
+             dedupe_delay: str = DEDUPE_DELAY) -> FeedTables:
     """Process every feed file available now, resuming from the checkpoint
-    under ``out_root`` if an earlier run stopped; returns the output tables."""
+    under ``out_root`` if an earlier run stopped; returns the output tables.
+
+    ``outputs`` names the per-batch tables to write (events, quarantine,
+    changes, daily); a run that needs fewer writes fewer. Keep the same
+    choice for every run of one checkpoint.
+    """
+    unknown = set(outputs) - set(FEED_OUTPUTS)
+    if unknown:
+        raise ValueError(f"unknown feed outputs: {sorted(unknown)}")
     tables = FeedTables(out_root)
-    stream = read_event_stream(spark, folder, file_glob)
+    reader = (spark.readStream.schema(schemas.PAGE_EVENTS)
+              .option("pathGlobFilter", file_glob))
     if max_files_per_trigger:
-        stream = (spark.readStream.schema(schemas.PAGE_EVENTS)
-                  .option("pathGlobFilter", file_glob)
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(folder))
-    query = (dedupe_events(stream).writeStream
-             .foreachBatch(_write_batch(tables))
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (dedupe_events(reader.parquet(folder), dedupe_delay).writeStream
+             .foreachBatch(_write_batch(tables, tuple(outputs)))
              .option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True)
              .start())
