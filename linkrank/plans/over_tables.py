@@ -46,14 +46,17 @@ def _state(spark: SparkSession, folder: str) -> DataFrame:
 # Dump scanning and parsing.
 
 def read_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Every dump line as it is: (line_id, corpus, page)."""
     return _dump(spark, folder)
 
 
 def extract_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The verbatim title of every dump line, or null: (line_id, corpus, title)."""
     return parse.extract_titles(_dump(spark, folder))
 
 
 def filter_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Dump lines that are articles (titled, no colon in the title): (line_id, corpus, title)."""
     return parse.filter_articles(_dump(spark, folder))
 
 
@@ -65,159 +68,196 @@ def rejected_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw link occurrence of every line, numbered in line order: (line_id, corpus, occurrence, raw)."""
     return parse.extract_links(_dump(spark, folder))
 
 
 def filter_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw occurrences that are not namespaced, inter-wiki or same-page section links."""
     return parse.filter_links(parse.extract_links(_dump(spark, folder)))
 
 
 def normalize_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Kept occurrences turned into their target titles, empty ones dropped: (line_id, corpus, occurrence, target)."""
     return parse.normalize_links(parse.filter_links(parse.extract_links(_dump(spark, folder))))
 
 
 def distinct_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Each article line's distinct, sorted link targets: (line_id, corpus, title, links)."""
     return parse.distinct_links(_dump(spark, folder))
 
 
 def dedupe_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """One page per (corpus, title), the smallest links array winning: (corpus, title, links)."""
     return _pages(spark, folder)
 
 
 def out_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's number of distinct targets and whether it links anywhere."""
     return parse.out_degrees(_pages(spark, folder))
 
 
 def link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus's link graph at starting rank 1.0: (corpus, title, rank, links)."""
     return parse.link_graph(_dump(spark, folder))
 
 
 def init_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's starting rank of exactly 1.0: (corpus, title, rank)."""
     return parse.init_ranks(_pages(spark, folder)).select("corpus", "title", "rank")
 
 
 # Graph structure.
 
 def edge_list(spark: SparkSession, folder: str) -> DataFrame:
+    """One edge per page and distinct target, with the page's out-degree."""
     return graph.edge_list(_pages(spark, folder))
 
 
 def node_set(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node that gets a rank (titles and targets), flagged when it is a page."""
     return graph.node_set(_shared_pages(spark, folder))
 
 
 def missing_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Red links: targets without an article page, with how many pages link to each."""
     return graph.missing_targets(_shared_pages(spark, folder))
 
 
 def dangling_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages without links, whose rank is lost at every iteration."""
     return graph.dangling_pages(_pages(spark, folder))
 
 
 def in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct pages link to each node, zero included."""
     return graph.in_degrees(_shared_pages(spark, folder))
 
 
 def degree_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """How many nodes have each in-degree and each out-degree, per corpus."""
     return graph.degree_histogram(_shared_pages(spark, folder))
 
 
 def self_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages that link to their own title, with their out-degree."""
     return graph.self_links(_pages(spark, folder))
 
 
 def reciprocal_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of distinct pages that link to each other."""
     return graph.reciprocal_links(_pages(spark, folder))
 
 
 def duplicate_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Article titles held by several lines, with how many distinct pages and link sets share them."""
     return graph.duplicate_titles(_dump(spark, folder))
 
 
 def namespace_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines dropped for a colon in the title, counted per namespace prefix."""
     return graph.namespace_counts(_dump(spark, folder))
 
 
 def link_form_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw link occurrences per corpus by outcome: kept, colon, section or empty."""
     return graph.link_form_profile(_dump(spark, folder))
 
 
 def lowercase_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages no link can reach because link targets are capitalised, with how often the capitalised form is linked."""
     return graph.lowercase_titles(_shared_pages(spark, folder))
 
 
 def corpus_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus: lines, article lines, pages, dangling pages, edges, self-links, nodes and red links."""
     return graph.corpus_summary(_dump(spark, folder))
 
 
 # Ranking.
 
 def pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node's rank after one damped update from the dump, with its report key."""
     return rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)
 
 
 def pagerank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node's rank once its corpus stops moving by more than 1e-4 (at most 100 updates)."""
     return analysis.pagerank_until_converged(_pages(spark, folder))
 
 
 def rank_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus and iteration (ten): node count, rank total, rank lost at dangling pages and how much ranks moved."""
     return analysis.rank_trace(_pages(spark, folder), 10)
 
 
 def damping_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus's top ten under damping 0.5, 0.7, 0.85 and 0.95."""
     return analysis.damping_sweep(_pages(spark, folder), DEFAULT_ITERATIONS)
 
 
 def top_contributors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each corpus's top ten nodes, the three pages that sent them the most rank."""
     return analysis.top_contributors(_pages(spark, folder), DEFAULT_ITERATIONS)
 
 
 def rank_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus: nodes, rank total, the top ten's share of it and the top node."""
     ranks = rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)
     return analysis.rank_concentration(ranks)
 
 
 def approx_distinct_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated number of distinct link targets per corpus (HyperLogLog++)."""
     return approx.approx_distinct_targets(_pages(spark, folder))
 
 
 def approx_top_linked(spark: SparkSession, folder: str) -> DataFrame:
+    """Nodes receiving at least 1% of their corpus's edges, with estimated in-degrees (frequent-items sketch)."""
     return approx.approx_top_linked(_pages(spark, folder))
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile rank per corpus."""
     ranks = rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)
     return approx.approx_rank_quantiles(ranks)
 
 
 def monte_carlo_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank estimates from random walks started at every node."""
     return walks.monte_carlo_rank(_pages(spark, folder))
 
 
 # Saved states.
 
 def contributions(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank sent along each link of a saved state: rank over the source's link count."""
     return rank.contributions(_state(spark, folder))
 
 
 def damped_sum(spark: SparkSession, folder: str) -> DataFrame:
+    """Next rank of every node of a saved state that receives a contribution."""
     return rank.damped_sum(_state(spark, folder))
 
 
 def merge_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """One full update of a saved state: every node, unlinked pages kept, missing targets added."""
     return rank.merge_ranks(_state(spark, folder))
 
 
 def quantize_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Report key and report text of every saved node."""
     return order.quantize_ranks(rank.distinct_state(_state(spark, folder)))
 
 
 def sort_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every saved node in report order, with positions per corpus."""
     keyed = order.quantize_ranks(rank.distinct_state(_state(spark, folder)))
     return order.sort_ranks(keyed)
 
 
 def top_k(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest saved nodes per corpus."""
     keyed = order.quantize_ranks(rank.distinct_state(_state(spark, folder)))
     return order.top_k(keyed, 10)
 
@@ -231,16 +271,19 @@ def write_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def state_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved state written as a typed table and read back unchanged."""
     path = scratch_path(spark, "state")
     state_io.write_state(_state(spark, folder), path)
     return state_io.read_state(spark, path)
 
 
 def rank_state_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per corpus checks of a saved state: repeats, dangling nodes, unknown targets and rank totals."""
     return audit.rank_state_audit(_state(spark, folder))
 
 
 def rank_iterations(spark: SparkSession, folder: str) -> DataFrame:
+    """A saved state continued by one more update and saved again."""
     return jobs.rank_iterations(spark, table_path(folder, "rank_state"),
                                 scratch_path(spark, "state"), DEFAULT_ITERATIONS)
 
@@ -257,21 +300,25 @@ def write_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid adjacency-text lines as typed node rows."""
     valid, _ = adjacency.read_adjacency(read_table(spark, folder, "adjacency_lines"))
     return valid
 
 
 def adjacency_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Invalid adjacency-text lines with the first rule each breaks."""
     _, rejects = adjacency.read_adjacency(read_table(spark, folder, "adjacency_lines"))
     return rejects
 
 
 def sort_rank_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus's ordered report from saved adjacency text; bad and conflicting lines quarantined."""
     return jobs.sort_rank_report(read_table(spark, folder, "adjacency_lines"),
                                  scratch_path(spark, "report"), scratch_path(spark, "quarantine"))
 
 
 def resume_from_adjacency(spark: SparkSession, folder: str) -> DataFrame:
+    """A stopped run continued from its adjacency text by one update, saved as a typed state."""
     return jobs.resume_from_adjacency(read_table(spark, folder, "adjacency_lines"),
                                       DEFAULT_ITERATIONS, scratch_path(spark, "state"),
                                       scratch_path(spark, "quarantine"))
@@ -280,24 +327,29 @@ def resume_from_adjacency(spark: SparkSession, folder: str) -> DataFrame:
 # Entry jobs.
 
 def rank_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank every corpus of the dump once and write each corpus's full ordered report."""
     return jobs.rank_dump(spark, table_path(folder, "dump_lines"),
                           scratch_path(spark, "report"), DEFAULT_ITERATIONS)
 
 
 def rank_top10(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest lines of each corpus's written report."""
     return jobs.rank_top10(spark, table_path(folder, "dump_lines"),
                            scratch_path(spark, "report"), DEFAULT_ITERATIONS)
 
 
 def build_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """The dump parsed into the saved graph state at step 0."""
     return jobs.build_link_graph(_dump(spark, folder), scratch_path(spark, "state"))
 
 
 def rank_corpora(spark: SparkSession, folder: str) -> DataFrame:
+    """Every corpus ranked independently once; each one's top ten."""
     return jobs.rank_corpora(_dump(spark, folder))
 
 
 def run_requested_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every valid ranking request carried out with its own corpus, iterations, damping and k."""
     return jobs.run_requested_ranks(read_table(spark, folder, "rank_runs"),
                                     read_table(spark, folder, "wiki_corpora"),
                                     _dump(spark, folder), scratch_path(spark, "requests"),
@@ -305,6 +357,7 @@ def run_requested_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_dump_text_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank the dump, keeping an adjacency-text snapshot after the build and each iteration."""
     return jobs.rank_dump_text_snapshots(_dump(spark, folder), DEFAULT_ITERATIONS,
                                          scratch_path(spark, "snapshots"))
 
@@ -317,14 +370,17 @@ def _feed(spark: SparkSession, folder: str, *outputs: str) -> feed.FeedTables:
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The change feed read as a stream, each event kept once."""
     return feed.distinct_events(spark, _feed(spark, folder, "events"))
 
 
 def stream_event_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Malformed change events with the reason they were set aside."""
     return feed.quarantine_table(spark, _feed(spark, folder, "quarantine"))
 
 
 def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Change events that reached the feed more than an hour after they were made."""
     return feed.late_events(feed.distinct_events(spark, _feed(spark, folder, "events")))
 
 
@@ -335,6 +391,7 @@ def _current_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_dump(spark: SparkSession, folder: str) -> DataFrame:
+    """The current page table: the dump merged with the newest valid change per page."""
     return _current_pages(spark, folder)
 
 
@@ -343,10 +400,12 @@ def _feed_graph(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_link_graph(spark: SparkSession, folder: str) -> DataFrame:
+    """Each corpus's link graph over the current pages."""
     return _feed_graph(spark, folder)
 
 
 def stream_in_degrees(spark: SparkSession, folder: str) -> DataFrame:
+    """In-link counts of every node over the current pages."""
     return graph.in_degrees(_feed_graph(spark, folder))
 
 
@@ -358,14 +417,17 @@ def _refreshed_ranks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks recomputed over the current pages, written as the new ranking."""
     return _refreshed_ranks(spark, folder)
 
 
 def stream_daily_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid changes per page and UTC day, and how many were edits."""
     return feed.daily_edits(spark, _feed(spark, folder, "daily"))
 
 
 def rank_changes_after_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Each node's report key before and after the feed was applied."""
     before = rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)
     after = _refreshed_ranks(spark, folder)
     return (before.select("corpus", "title", F.col("rank_key").alias("before_key"))
