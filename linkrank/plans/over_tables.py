@@ -385,7 +385,7 @@ def stream_late_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _current_pages(spark: SparkSession, folder: str) -> DataFrame:
-    tables = _feed(spark, folder, "changes")
+    tables = _feed(spark, folder, "changes", "quarantine")
     merged = feed.current_pages(spark, tables, _dump(spark, folder))
     return feed.write_page_table(merged, tables.pages)
 
