@@ -109,3 +109,12 @@ def test_corpora_stay_apart(spark):
                                  "line_id bigint, corpus string, page string")
     pages = {(r.corpus, r.title): list(r.links) for r in parse.pages_of(dump).collect()}
     assert pages == {("a", "X"): ["Y"], ("b", "X"): []}
+
+
+def test_a_title_on_a_third_of_all_lines(make_dump):
+    lines = [f"<title>Hot</title>[[L{i % 37}]] [[M{i % 11}]]" for i in range(1000)]
+    lines += [f"<title>P{i}</title>[[Hot]]" for i in range(2000)]
+    pages = {r.title: list(r.links) for r in parse.pages_of(make_dump(lines).repartition(7)).collect()}
+    hot = min(sorted({f"L{i % 37}", f"M{i % 11}"}, key=lambda s: s.encode()) for i in range(1000))
+    assert pages["Hot"] == hot
+    assert len(pages) == 2001 and pages["P5"] == ["Hot"]
