@@ -197,6 +197,7 @@ def distinct_events(spark: SparkSession, tables: FeedTables) -> DataFrame:
 
 
 def quarantine_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Malformed events set aside by the feed: (event_id, corpus, reason, action, title)."""
     return _read_parts(spark, tables.quarantine,
                        "event_id bigint, corpus string, reason string, action string, "
                        "title string, batch bigint").drop("batch")
