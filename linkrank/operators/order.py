@@ -72,16 +72,28 @@ def sort_ranks(keyed: DataFrame, keys=("corpus",)) -> DataFrame:
     return numbered.select(*keys, "position", "title", "rank_key")
 
 
+# Above this k, a per-task window limit no longer bounds what one task sorts,
+# so top-k switches to the distributed numbering of a global sort.
+WINDOW_LIMIT_MAX_K = 10000
+
+
 def top_k(keyed: DataFrame, k: int = 10, keys=("corpus",), extra=()) -> DataFrame:
     """keys + (position, title, rank_key, extra...): the k highest nodes per group.
 
-    Ties at the k-th place are broken by title. k = 0 gives no rows.
+    Ties at the k-th place are broken by title. k = 0 gives no rows. For
+    k up to ``WINDOW_LIMIT_MAX_K`` Spark limits each group to k rows inside
+    every task before the shuffle; beyond that the rows are numbered from a
+    global range sort, so no group is ever sorted in a single task.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
+    cols = [*keys, "title", "rank_key", *extra]
+    if k > WINDOW_LIMIT_MAX_K:
+        numbered = number_rows(keyed.select(*cols), list(keys), report_order())
+        return (numbered.where(F.col("position") <= k)
+                .select(*keys, "position", "title", "rank_key", *extra))
     window = Window.partitionBy(*keys).orderBy(*report_order())
-    return (keyed.select(*keys, "title", "rank_key", *extra,
-                         F.row_number().over(window).cast("bigint").alias("position"))
+    return (keyed.select(*cols, F.row_number().over(window).cast("bigint").alias("position"))
             .where(F.col("position") <= k)
             .select(*keys, "position", "title", "rank_key", *extra))
 
