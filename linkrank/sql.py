@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, one ``.sql`` file per job beside its operators.
+"""Reference SQL for DuckDB, one ``.sql`` file per job beside its code.
 
 Each file states what a job returns over the input tables registered as views
 under their own names; tests run it in DuckDB and compare with the Spark job.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-SQL_FOLDERS = [Path(__file__).parent / "operators", Path(__file__).parent / "plans"]
+SQL_FOLDERS = [Path(__file__).parent / folder for folder in ("operators", "plans", "streaming")]
 
 
 def reference_sql() -> dict[str, str]:
