@@ -116,6 +116,18 @@ def read_adjacency_text(spark: SparkSession, path: str) -> DataFrame:
     return read_text_by(spark, path, ["corpus"]).select("corpus", F.col("value").alias("line"))
 
 
+def load_adjacency_text(spark: SparkSession, path: str, step: int) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejects) for adjacency text written by ``write_adjacency``.
+
+    Every line is validated as in ``read_adjacency``; ``step`` is the number of
+    iterations the saved run had completed. line_id is unique, not dense.
+    """
+    lines = read_adjacency_text(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"), "corpus",
+        F.lit(int(step)).alias("step"), "line")
+    return read_adjacency(lines)
+
+
 def settle_conflicts(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(nodes, conflicts) from valid lines.
 

@@ -131,9 +131,7 @@ def test_continue_through_adjacency_text(spark, scratch):
     first = spark.createDataFrame(saved_state(pages, 1), state_io.STATE_COLUMNS)
     lines, rejects = adjacency.write_adjacency(first, f"{scratch}/adj")
     assert rejects.count() == 0
-    text = adjacency.read_adjacency_text(spark, f"{scratch}/adj").select(
-        F.monotonically_increasing_id().alias("line_id"), "corpus", F.lit(1).alias("step"), "line")
-    valid, bad = adjacency.read_adjacency(text)
+    valid, bad = adjacency.load_adjacency_text(spark, f"{scratch}/adj", 1)
     assert bad.count() == 0
     continued = rank.continue_state(valid.select("corpus", "title", "step", "rank", "links"), 2)
     got = {(r.corpus, r.title): r.rank for r in continued.collect()}
