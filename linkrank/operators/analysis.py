@@ -62,7 +62,7 @@ def rank_trace(pages: DataFrame, iterations: int = 10,
         rank.iterate(graph.start_ranks(), graph, iterations, damping, on_step=keep)
         # Every step's ranks are already checkpointed; one job computes all
         # the per-step statistics before the persisted graph is released.
-        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+        with session_settings(pages.sparkSession, graph.settings()):
             result = materialize(_union([stats(*step) for step in steps]))
     finally:
         graph.release()
@@ -83,7 +83,7 @@ def pagerank_until_converged(pages: DataFrame, eps: float = 1e-4, max_iterations
     current = graph.start_ranks()
     active = graph
     try:
-        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+        with session_settings(pages.sparkSession, graph.settings()):
             for i in range(1, max_iterations + 1):
                 nxt = materialize(rank.rank_step(current, active, damping))
                 moved = (step_changes(current, nxt, ["corpus"]).groupBy("corpus")
@@ -102,7 +102,7 @@ def pagerank_until_converged(pages: DataFrame, eps: float = 1e-4, max_iterations
                 active = rank.RankGraph(
                     adjacency=graph.adjacency.where(F.col("corpus").isin(going)),
                     nodes=graph.nodes.where(F.col("corpus").isin(going)),
-                    keys=graph.keys, pages=graph.pages)
+                    keys=graph.keys, pages=graph.pages, partitions=graph.partitions)
         result = materialize(_union(finished)) if finished else None
     finally:
         graph.release()
@@ -174,12 +174,13 @@ def rank_variants(pages: DataFrame, settings: DataFrame, variants: list[str]) ->
     try:
         current = (graph.pages.join(settings, "corpus")
                    .select(*variants, "corpus", "title", F.lit(1.0).alias("rank")))
-        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+        with session_settings(pages.sparkSession, vgraph.settings()):
             for i in range(1, (max_iterations or 0) + 1):
                 step_graph = rank.RankGraph(
                     adjacency=vgraph.adjacency,
                     nodes=vgraph.nodes.where(F.col("iterations") >= i),
-                    keys=vgraph.keys, variants=vgraph.variants)
+                    keys=vgraph.keys, variants=vgraph.variants,
+                    partitions=vgraph.partitions)
                 nxt = materialize(rank.rank_step(current, step_graph, None))
                 finished.append(nxt.where(F.col("iterations") == i))
                 current = nxt.where(F.col("iterations") > i)

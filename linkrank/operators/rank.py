@@ -37,6 +37,9 @@ from linkrank.sources.storage import materialize, session_settings
 LOOP_SETTINGS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
                  "spark.sql.adaptive.enabled": "false",
                  "spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Target edges per partition of the persisted adjacency (a few hundred MB of
+# link arrays); the session's shuffle partition count is the upper bound.
+EDGES_PER_PARTITION = 4_000_000
 
 
 @dataclass
@@ -55,6 +58,13 @@ class RankGraph:
     keys: list[str] = field(default_factory=lambda: ["corpus"])
     variants: list[str] = field(default_factory=list)
     pages: DataFrame | None = None
+    partitions: int = 0
+
+    def settings(self) -> dict[str, str]:
+        """Session settings for a loop over this graph: ``LOOP_SETTINGS``, and
+        the graph's partition count for the per-iteration shuffle so the sums
+        line up with the persisted adjacency and node set."""
+        return {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(self.partitions)}
 
     def release(self) -> None:
         for df in (self.adjacency, self.nodes, self.pages):
@@ -63,7 +73,8 @@ class RankGraph:
 
     def start_ranks(self) -> DataFrame:
         """keys + (title, rank): every page at 1.0; link targets hold nothing yet."""
-        return self.pages.select(*self.keys, "title", F.lit(1.0).alias("rank"))
+        return (self.pages.select(*self.keys, "title", F.lit(1.0).alias("rank"))
+                .repartition(self.partitions, *self.keys, "title"))
 
 
 def _partitions(df: DataFrame) -> int:
@@ -86,24 +97,36 @@ def node_titles(pages: DataFrame, keys=("corpus",)) -> DataFrame:
     return pages.select(*keys, "title").unionByName(targets).distinct()
 
 
+def graph_partitions(edges: int, most: int) -> int:
+    """Partitions for a graph of ``edges`` edges: enough for about
+    ``EDGES_PER_PARTITION`` each, at least one, at most ``most``."""
+    return max(1, min(int(most), -(-int(edges) // EDGES_PER_PARTITION)))
+
+
 def prepare_graph(pages: DataFrame, keys=("corpus",)) -> RankGraph:
     """Build and persist the static adjacency and node set of ``pages``.
 
-    ``pages`` holds keys + (title, links) with one row per key and title.
-    Both outputs are hash-partitioned on keys + title with the session's
-    shuffle partition count, so each iteration's joins line up with them.
+    ``pages`` holds keys + (title, links) with one row per key and title. The
+    pages are persisted first; the job that fills that cache also counts the
+    edges, which sizes the partition count (capped by
+    ``spark.sql.shuffle.partitions``). Adjacency and node set are then
+    hash-partitioned on keys + title with that count, so each iteration's
+    joins line up with them.
     """
     keys = list(keys)
-    n = _partitions(pages)
-    pages = pages.select(*keys, "title", "links").repartition(n, *keys, "title").persist()
+    pages = pages.select(*keys, "title", "links").persist()
+    edges = pages.agg(F.sum(F.size("links")).alias("edges")).first()["edges"] or 0
+    n = graph_partitions(edges, _partitions(pages))
     adjacency = (pages.where(F.size("links") > 0)
                  .select(*keys, "title", "links",
                          F.size("links").cast("int").alias("out_degree"))
+                 .repartition(n, *keys, "title")
+                 .sortWithinPartitions(*keys, "title")
                  .persist())
-    # Sorted within partitions so the per-iteration merge join skips its sort.
+    # Sorted within partitions so the per-iteration merge joins skip their sorts.
     nodes = (node_titles(pages, keys).repartition(n, *keys, "title")
              .sortWithinPartitions(*keys, "title").persist())
-    return RankGraph(adjacency=adjacency, nodes=nodes, keys=keys, pages=pages)
+    return RankGraph(adjacency=adjacency, nodes=nodes, keys=keys, pages=pages, partitions=n)
 
 
 def with_variants(graph: RankGraph, settings: DataFrame, variants: list[str]) -> RankGraph:
@@ -114,10 +137,10 @@ def with_variants(graph: RankGraph, settings: DataFrame, variants: list[str]) ->
     nodes = (graph.nodes.join(settings, graph.keys)
              .select(*variants, *graph.keys, "title",
                      *[c for c in cols if c not in variants])
-             .repartition(_partitions(graph.nodes), *graph.keys, "title")
+             .repartition(graph.partitions, *graph.keys, "title")
              .persist())
     return RankGraph(adjacency=graph.adjacency, nodes=nodes, keys=graph.keys,
-                     variants=list(variants), pages=graph.pages)
+                     variants=list(variants), pages=graph.pages, partitions=graph.partitions)
 
 
 def contribution_rows(ranks: DataFrame, graph: RankGraph) -> DataFrame:
@@ -163,7 +186,7 @@ def iterate(ranks: DataFrame, graph: RankGraph, iterations: int,
         raise ValueError("iterations must be at least 1")
     every = 1 if on_step is not None else max(1, int(checkpoint_every))
     current = ranks
-    with session_settings(ranks.sparkSession, LOOP_SETTINGS):
+    with session_settings(ranks.sparkSession, graph.settings()):
         for i in range(1, iterations + 1):
             nxt = rank_step(current, graph, damping)
             if i % every == 0 or i == iterations:

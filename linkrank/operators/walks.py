@@ -66,7 +66,7 @@ def monte_carlo_rank(pages: DataFrame, walks: int = 32, damping: float = DEFAULT
     graph = rank.prepare_graph(pages)
     visits: list[DataFrame] = []
     try:
-        with session_settings(pages.sparkSession, rank.LOOP_SETTINGS):
+        with session_settings(pages.sparkSession, graph.settings()):
             walkers = materialize(graph.nodes.select(
                 "corpus", "title", F.lit(int(walks)).cast("bigint").alias("walkers")))
             step = 0

@@ -3,10 +3,8 @@ reshuffle of the static graph, pruned scans."""
 
 import re
 
-import pytest
-
 from linkrank.operators import graph, parse, rank
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import materialize, session_settings
 from linkrank.sources.tables import read_table
 
 
@@ -14,42 +12,43 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def outside_cache(plan):
-    """The plan's lines, leaving out how persisted inputs were first computed."""
-    kept, cache_depth = [], None
-    for line in plan.splitlines():
-        depth = len(line) - len(line.lstrip(" :+-*|"))
-        if cache_depth is not None and depth > cache_depth:
-            continue
-        cache_depth = None
-        kept.append(line)
-        if "InMemoryRelation" in line or "Scan ExistingRDD" in line:
-            cache_depth = depth
-    return "\n".join(kept)
+def plan_nodes(df):
+    """Names and descriptions of the physical plan's operators. A scan of a
+    persisted or checkpointed input is a leaf: how it was first computed is
+    not part of this plan."""
+    found = []
 
+    def walk(node):
+        found.append((node.nodeName(), node.toString()))
+        children = node.children()
+        for i in range(children.size()):
+            walk(children.apply(i))
 
-@pytest.fixture
-def no_broadcast(spark):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", str(10 * 1024 * 1024))
-    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    walk(df._jdf.queryExecution().executedPlan())
+    return found
 
 
-def test_iteration_shuffles_only_partial_sums(spark, tables, no_broadcast):
+def test_iteration_shuffles_only_partial_sums(spark, tables, monkeypatch):
+    # Few edges per partition, so the graph spreads over several partitions.
+    monkeypatch.setattr(rank, "EDGES_PER_PARTITION", 1000)
     pages = parse.pages_of(read_table(spark, tables, "dump_lines"))
     g = rank.prepare_graph(pages)
+    assert g.partitions > 1
     try:
-        ranks = materialize(rank.rank_step(g.start_ranks(), g))
-        plan = plan_of(rank.rank_step(ranks, g))
+        with session_settings(spark, g.settings()):
+            ranks = materialize(rank.rank_step(g.start_ranks(), g))
+            step = rank.rank_step(ranks, g)
+            plan = plan_of(step)
+            step_nodes = plan_nodes(step)
     finally:
         g.release()
     assert "Python" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    exchanges = re.findall(r"Exchange hashpartitioning\(([^)]*)\)", outside_cache(plan))
-    assert len(exchanges) == 1, outside_cache(plan)
-    assert "partial_sum" in plan
+    exchanges = [text for name, text in step_nodes if "Exchange" in name]
+    assert len(exchanges) == 1, exchanges
+    assert "partial_sum" in exchanges[0] or "partial_sum" in plan
+    # Ranks, adjacency and node set arrive sorted; only the fresh sums are sorted.
+    assert [name for name, _ in step_nodes].count("Sort") == 1
 
 
 def test_scan_reads_only_needed_columns(spark, tables):

@@ -90,16 +90,25 @@ def test_brute_force_matches(spark):
         assert got[k] == pytest.approx(v, abs=1e-12)
 
 
-def test_partition_count_does_not_change_ranks(spark):
+def test_partition_count_does_not_change_ranks(spark, monkeypatch):
     pages = random_pages(spark, 3)
     first = {(r.corpus, r.title): r.rank_key for r in rank.pagerank(pages, 3).collect()}
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    try:
-        second = {(r.corpus, r.title): r.rank_key
-                  for r in rank.pagerank(pages.repartition(5), 3).collect()}
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert first == second
+    # Few edges per partition, so the graph spreads over every allowed partition.
+    monkeypatch.setattr(rank, "EDGES_PER_PARTITION", 5)
+    for partitions in ("3", "8"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            got = {(r.corpus, r.title): r.rank_key
+                   for r in rank.pagerank(pages.repartition(5), 3).collect()}
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+        assert got == first
+
+
+def test_partition_count_follows_graph_size():
+    assert rank.graph_partitions(0, 200) == 1
+    assert rank.graph_partitions(rank.EDGES_PER_PARTITION * 3 + 1, 200) == 4
+    assert rank.graph_partitions(rank.EDGES_PER_PARTITION * 1000, 200) == 200
 
 
 def saved_state(pages, iterations):
