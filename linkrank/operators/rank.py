@@ -37,9 +37,11 @@ from linkrank.sources.storage import materialize, session_settings
 LOOP_SETTINGS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
                  "spark.sql.adaptive.enabled": "false",
                  "spark.sql.autoBroadcastJoinThreshold": "-1"}
-# Target edges per partition of the persisted adjacency (a few hundred MB of
-# link arrays); the session's shuffle partition count is the upper bound.
-EDGES_PER_PARTITION = 4_000_000
+# Edges per partition of the persisted adjacency: small graphs get only as
+# many partitions as they can keep busy, while graphs of a few hundred thousand
+# edges already spread over every core. The session's shuffle partition count
+# is the upper bound, and on large graphs it is what decides.
+EDGES_PER_PARTITION = 50_000
 
 
 @dataclass
