@@ -7,8 +7,9 @@ by cutting one more document, so sequences carry no padding at all.
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right, insort
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokens import ID_BYTES, encode_words
+from linkrank.llm.tokens import ID_BYTES, word_encoder
 
 CAPACITY = 4096
 END_ID = 2
@@ -43,9 +44,10 @@ class Piece:
                 Piece(self.doc_id, self.start + at, self.ids[at * ID_BYTES:], self.doc_tokens))
 
 
-def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
+def closest_fill(copies_of: Callable[[int], int], lengths: list[int], room: int) -> dict[int, int]:
     """How many pieces of each length to take so that their sum comes closest to ``room``.
 
+    ``lengths`` is ascending and ``copies_of`` tells how many pieces have one.
     Bit s of the bitset is set when some choice sums to s. Lengths enter from the
     longest down, in bundles of 1, 2, 4 ... copies, until the room can be filled;
     the bundles are then followed back from the best sum.
@@ -53,8 +55,9 @@ def closest_fill(counts: dict[int, int], room: int) -> dict[int, int]:
     within = (1 << (room + 1)) - 1
     reachable = 1
     steps: list[tuple[int, int, int]] = []
-    for length in sorted((n for n in counts if n <= room), reverse=True):
-        left, bundle = min(counts[length], room // length), 1
+    for at in range(bisect_right(lengths, room) - 1, -1, -1):
+        length, bundle = lengths[at], 1
+        left = min(copies_of(length), room // length)
         while left and not reachable >> room:
             copies = min(bundle, left)
             steps.append((reachable, length, copies))
@@ -75,37 +78,46 @@ class Waiting:
     """Pieces by length, not yet in a sequence."""
 
     def __init__(self) -> None:
-        self.by_length: dict[int, list[Piece]] = defaultdict(list)
+        self.by_length: dict[int, list[Piece]] = {}
+        self.lengths: list[int] = []
         self.count = 0
         self.tokens = 0
 
     def add(self, piece: Piece) -> None:
-        self.by_length[len(piece)].append(piece)
+        length = len(piece)
+        if length not in self.by_length:
+            self.by_length[length] = []
+            insort(self.lengths, length)
+        self.by_length[length].append(piece)
         self.count += 1
-        self.tokens += len(piece)
+        self.tokens += length
 
     def take(self, length: int) -> Piece:
         piece = self.by_length[length].pop()
         if not self.by_length[length]:
             del self.by_length[length]
+            del self.lengths[bisect_left(self.lengths, length)]
         self.count -= 1
         self.tokens -= length
         return piece
 
+    def copies(self, length: int) -> int:
+        return len(self.by_length[length])
+
     def fill(self, capacity: int) -> list[Piece]:
         """Pieces that fill ``capacity`` exactly: the longest one, the closest multiset, and a cut for the rest."""
-        longest = self.take(max(self.by_length))
+        longest = self.take(self.lengths[-1])
         if len(longest) > capacity:
             longest, rest = longest.cut(capacity)
             self.add(rest)
         pieces = [longest]
         room = capacity - len(longest)
         if room:
-            for length, copies in closest_fill({n: len(p) for n, p in self.by_length.items()}, room).items():
+            for length, copies in closest_fill(self.copies, self.lengths, room).items():
                 pieces += [self.take(length) for _ in range(copies)]
                 room -= length * copies
         if room:
-            head, rest = self.take(max(self.by_length)).cut(room)
+            head, rest = self.take(self.lengths[-1]).cut(room)
             self.add(rest)
             pieces.append(head)
         return pieces
@@ -142,10 +154,10 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
+        encoder = word_encoder(vocabulary)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = (text.as_py() or "").encode().split()
-                ids = b"".join(map(encode_words(set(words), vocabulary).__getitem__, words)) + end
+                ids = encoder.ids(text.as_py()) + end
                 yield Piece(doc_id, 0, ids, len(ids) // ID_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

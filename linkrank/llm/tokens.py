@@ -1,7 +1,7 @@
 """Token counts of whole texts under a public BPE vocabulary.
 
-White space is dropped by the vocabularies this module serves, so no piece
-crosses it: a text's pieces are those of its words (the stretches between
+The vocabularies this module serves drop white space and case, so no piece
+crosses white space: a text's pieces are those of its words (the stretches between
 white space), one word after the other. Each distinct word is encoded once and
 joined to the word frequencies of every document that holds it.
 """
@@ -9,6 +9,7 @@ joined to the word frequencies of every document that holds it.
 from __future__ import annotations
 
 import os
+import string
 from array import array
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -20,8 +21,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words a Python worker keeps encoded; beyond them it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_500_000
 ID_BYTES = 4
+SEPARATOR = "\0"
+TOGETHER = 500
+PUNCTUATION = string.punctuation.encode()
 
 
 def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") -> str:
@@ -29,40 +33,87 @@ def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") ->
     return Path(path or os.path.join(os.environ["TOKENIZER_DIR"], name)).read_text(encoding="utf-8")
 
 
-@lru_cache(maxsize=2)
-def load_tokenizer(vocabulary: str):
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """A word without its closing punctuation, and that punctuation.
 
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_padding()
-    tokenizer.no_truncation()
-    return tokenizer
+    Pieces end between a letter or digit and punctuation, so the parts' ids are
+    the word's, and far fewer parts than words are distinct. Case does not
+    matter to a vocabulary of lower-case pieces; outside ASCII it is kept, for
+    the tokenizer composes accents first. Special tokens stay whole.
+    """
+    if b"<|" in word:
+        return (word,)
+    word = word.lower() if word.isascii() else word
+    stem = word.rstrip(PUNCTUATION)
+    if stem and len(stem) < len(word) and stem.decode()[-1].isalpha():
+        return stem, word[len(stem):]
+    return (word,)
+
+
+class WordEncoder:
+    """Encodes words once and remembers their ids, as little-endian 32-bit integers."""
+
+    def __init__(self, vocabulary: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        self.tokenize = tokenizer.encode_batch_fast
+        self.known: dict[bytes, bytes] = {}
+        # The id of a lone NUL character, if it is one piece: nothing else has that id.
+        ids = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
+        self.separator = ids[0] if len(ids) == 1 else None
+
+    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        """Each word's ids. Many words go through the tokenizer as one text, with
+        separators between them, which costs half as much as one by one."""
+        for at in range(0, len(words), TOGETHER):
+            texts = [word.decode() for word in words[at:at + TOGETHER]]
+            joined = f" {SEPARATOR} ".join(texts)
+            if self.separator is None or joined.count(SEPARATOR) != len(texts) - 1:
+                yield from (array("I", e.ids).tobytes() for e in self.tokenize(texts, add_special_tokens=False))
+                continue
+            ids = array("I", self.tokenize([joined], add_special_tokens=False)[0].ids)
+            start = 0
+            for _ in texts[1:]:
+                end = ids.index(self.separator, start)
+                yield ids[start:end].tobytes()
+                start = end + 1
+            yield ids[start:].tobytes()
+
+    def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """A mapping that holds every given word's ids."""
+        known = self.known
+        if len(known) > MEMO_WORDS:
+            known.clear()
+        parts = {word: _parts(word) for word in words if word not in known}
+        fresh = list({part for found in parts.values() for part in found if part not in known})
+        known.update(zip(fresh, self._encode(fresh)))
+        known.update((word, b"".join(map(known.__getitem__, found))) for word, found in parts.items())
+        return known
+
+    def ids(self, text: str | None) -> bytes:
+        """A whole text's ids; none for a null text."""
+        words = (text or "").encode().split()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            ids = map(self.learn(set(words)).__getitem__, words)
+        return b"".join(ids)
+
+    def count(self, text: str | None) -> tuple[int, int]:
+        """(UTF-8 bytes, tokens) of one text: each distinct word's pieces times its frequency."""
+        raw = (text or "").encode()
+        frequencies = Counter(raw.split())
+        known = self.learn(frequencies)
+        return len(raw), sum(len(known[word]) // ID_BYTES * n for word, n in frequencies.items())
 
 
 @lru_cache(maxsize=2)
-def _encoded(vocabulary: str) -> dict[bytes, bytes]:
-    return {}
-
-
-def encode_words(words: Iterable[bytes], vocabulary: str) -> dict[bytes, bytes]:
-    """A mapping that holds every given word's ids, as little-endian 32-bit integers."""
-    known = _encoded(vocabulary)
-    if len(known) > MEMO_WORDS:
-        known.clear()
-    fresh = [word for word in words if word not in known]
-    if fresh:
-        encoded = load_tokenizer(vocabulary).encode_batch_fast([w.decode() for w in fresh], add_special_tokens=False)
-        known.update((word, array("I", e.ids).tobytes()) for word, e in zip(fresh, encoded))
-    return known
-
-
-def count_pieces(text: str | None, vocabulary: str) -> tuple[int, int]:
-    """(UTF-8 bytes, tokens) of one text; a null text counts as empty."""
-    raw = (text or "").encode()
-    frequencies = Counter(raw.split())
-    known = encode_words(frequencies, vocabulary)
-    return len(raw), sum(len(known[word]) // ID_BYTES * n for word, n in frequencies.items())
+def word_encoder(vocabulary: str) -> WordEncoder:
+    """The encoder a Python worker keeps from task to task. Ask for it once per task."""
+    return WordEncoder(vocabulary)
 
 
 def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
@@ -75,8 +126,9 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     0 bytes and 0 tokens, an empty table gives an empty result.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary)
         for batch in batches:
-            sizes = [count_pieces(text.as_py(), vocabulary) for text in batch.column(1)]
+            sizes = [encoder.count(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([b for b, _ in sizes], pa.int64()),
                  pa.array([n for _, n in sizes], pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
