@@ -85,7 +85,8 @@ def with_next(docs: DataFrame, prepare: Callable[[DataFrame], DataFrame], column
     key = (_bucket(F.col("doc_id"), bounds) if bounds else F.lit(0)).alias("_range")
     following = F.struct(*[F.col(c) for c in columns])
 
-    firsts = docs.groupBy(key).agg(F.max("doc_id").alias("doc_id")).select("doc_id")
+    # One row per range, so small enough for every executor.
+    firsts = F.broadcast(docs.groupBy(key).agg(F.max("doc_id").alias("doc_id")).select("doc_id"))
     order = Window.orderBy(F.desc("doc_id"))
     everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     heads = (prepare(docs.join(firsts, "doc_id", "left_semi"))

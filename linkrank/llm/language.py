@@ -30,6 +30,8 @@ ROUNDS = 2
 SMOOTHING = 0.1
 # Words whose scores a Python worker keeps; beyond them it starts afresh.
 MEMO_WORDS = 500_000
+# Texts whose new words are scored together.
+TOGETHER = 1000
 
 
 def letter_pieces(vocabulary: str) -> list[str]:
@@ -76,7 +78,7 @@ class PieceModels:
     pieces: list[str]
     probabilities: np.ndarray
     index: dict[str, int] = field(init=False, repr=False)
-    scores: dict[str, np.ndarray] = field(default_factory=dict, repr=False)
+    scores: dict[str, tuple[float, ...]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
         self.index = {piece: i for i, piece in enumerate(self.pieces, 1)}
@@ -109,10 +111,8 @@ class PieceModels:
 
     def score(self, words: list[str]) -> None:
         """Keep the log-probability of each word in each language."""
-        if len(self.scores) > MEMO_WORDS:
-            self.scores.clear()
         for group in by_length(words):
-            self.scores.update(zip(group, np.log(self.lattice(group)[0][-1]).astype("float32")))
+            self.scores.update(zip(group, map(tuple, np.log(self.lattice(group)[0][-1]).tolist())))
 
     def expected(self, counted: list[tuple[str, float]], language: int) -> np.ndarray:
         """Expected uses of every piece by one language's words, given the present probabilities."""
@@ -130,15 +130,20 @@ class PieceModels:
                 backward[end - length] += flow
         return uses
 
-    def predict(self, text: str | None) -> tuple[str, float]:
-        """The likeliest language and its posterior under even priors."""
-        frequencies = words_of(text)
+    def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
+        """Each text's likeliest language and its posterior under even priors."""
+        if len(self.scores) > MEMO_WORDS:
+            self.scores.clear()
+        counted = [words_of(text) for text in texts]
+        if self.languages:
+            # New words of all the texts are scored together: few large matrices, not many small ones.
+            self.score(list({word for words in counted for word in words if word not in self.scores}))
+        return [self._likeliest(words) for words in counted]
+
+    def _likeliest(self, frequencies: Counter) -> tuple[str, float]:
         if not self.languages or not any(c.isalpha() for word in frequencies for c in word):
             return UNKNOWN, 0.0
-        fresh = [word for word in frequencies if word not in self.scores]
-        if fresh:
-            self.score(fresh)
-        total = np.fromiter(frequencies.values(), float) @ np.stack([self.scores[w] for w in frequencies])
+        total = np.fromiter(frequencies.values(), float) @ np.array(list(map(self.scores.__getitem__, frequencies)))
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -202,6 +207,10 @@ def fit(labelled: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) ->
     return models
 
 
+def predict_in_parts(models: PieceModels, texts: pa.Array) -> list[tuple[str, float]]:
+    return [found for at in range(0, len(texts), TOGETHER) for found in models.predict(texts.slice(at, TOGETHER).to_pylist())]
+
+
 def identify(docs: DataFrame, models: PieceModels) -> DataFrame:
     """The language of every whole text: doc_id, lang_pred and score (0 to 1).
 
@@ -212,7 +221,7 @@ def identify(docs: DataFrame, models: PieceModels) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shared.value.predict(text.as_py()) for text in batch.column(1)]
+            found = predict_in_parts(shared.value, batch.column(1))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()),
                  pa.array([score for _, score in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
@@ -234,7 +243,7 @@ def keep_identified(docs: DataFrame, models: PieceModels, least: float = 0.5) ->
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = (shared.value.predict(text.as_py()) for text in batch.column(at))
+            found = predict_in_parts(shared.value, batch.column(at))
             yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(judge, docs.schema)

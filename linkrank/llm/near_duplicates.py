@@ -3,9 +3,8 @@
 The join is exact. It works on a token-group matrix: texts that look alike are
 put into groups, the matrix holds which shingles occur in which group, and a
 text is compared with a group's members only if it shares enough shingles with
-the group as a whole. Texts of one group that are linked already need no
-further comparison, so a group of thousands of copies costs about as much per
-text as a small one.
+the group as a whole. Texts that links join already need no further comparison, so
+thousands of copies cost about as much per text as a few.
 
 Steps:
 
@@ -16,7 +15,8 @@ Steps:
 3. Prefix: of each class, rarest shingles first, only as many are kept as any
    class it links to must share LEAST_HITS of. Most classes keep none.
 4. Groups: classes that share their commonest prefix shingle are compared in
-   blocks of bounded size.
+   blocks of bounded size. Those that links join become a group, and so do those
+   that stay apart but look alike.
 5. Matrix: a class and another group that share enough prefix shingles are
    compared, block by block.
 6. Components of the links found.
@@ -42,6 +42,7 @@ PERCENT = 75
 LEAST_HITS = 3
 # Classes compared with each other in one piece of work.
 BLOCK = 256
+DEALS = 3
 # Shingles sorted at once where they are dealt out.
 BUCKET_SHINGLES = 4_000_000
 # Texts packed together there: their numbers take two bytes.
@@ -189,7 +190,7 @@ def _sets(column: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _inside_blocks(items: DataFrame) -> DataFrame:
-    """Links among the classes of each (label, block): enough of them to join all that are connected there."""
+    """Links among the classes of each (label, deal, block): enough of them to join all that are connected there."""
     def run(table: pa.Table) -> pa.Table:
         classes, sizes, sets = table["class"].to_numpy(), table["size"].to_numpy(), _sets(table["shingles"])
         links = linked(sets, sizes, sets, sizes)
@@ -203,20 +204,20 @@ def _inside_blocks(items: DataFrame) -> DataFrame:
                     reached += fresh.tolist()
         return pa.table({"a": classes, "b": classes[group]})
 
-    return items.select("label", "block", "class", "size", "shingles").groupBy("label", "block").applyInArrow(run, "a long, b long")
+    return items.select("label", "deal", "block", "class", "size", "shingles").groupBy("label", "deal", "block").applyInArrow(run, "a long, b long")
 
 
 def _open_groups(queries: DataFrame, members: DataFrame) -> DataFrame:
-    """One link from each query class to the group block it is dealt to, if there is any."""
+    """Links from each query class to the group block it is dealt to, one for each component there."""
     def run(left: pa.Table, right: pa.Table) -> pa.Table:
         found: list[tuple[int, int]] = []
         if left.num_rows and right.num_rows:
-            classes, others = left["class"].to_numpy(), right["class"].to_numpy()
+            classes, parts = left["class"].to_numpy(), right["component"].to_numpy()
             b, b_sizes = _sets(right["shingles"]), right["size"].to_numpy()
             a, a_sizes = _sets(left["shingles"]), left["size"].to_numpy()
             for at in range(0, len(a), BLOCK):
                 links = linked(a[at:at + BLOCK], a_sizes[at:at + BLOCK], b, b_sizes)
-                found += [(int(classes[at + i]), int(others[links[i].argmax()])) for i in np.flatnonzero(links.any(axis=1))]
+                found += {(int(classes[at + i]), int(parts[j])) for i, j in zip(*np.nonzero(links))}
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([y for _, y in found], pa.int64())})
 
     keys = ["group", "block", "part"]
@@ -236,16 +237,27 @@ def class_links(items: DataFrame) -> DataFrame:
     smallest = prefix.groupBy("shingle").agg(F.min("class").alias("smallest"))
     labels = prefix.join(smallest, "shingle").groupBy("class").agg(F.max_by("smallest", F.struct("n", "shingle")).alias("label"))
     counts = labels.groupBy("label").agg(F.count("*").alias("count"))
-    blocks = labels.join(counts, "label").select("class", "label", _part("class", F.col("count"), BLOCK // 2).alias("block"))
+    # Several deals of a large group's classes into blocks join what one deal leaves apart.
+    deals = F.explode(F.when(F.col("count") > BLOCK // 2, F.sequence(F.lit(1), F.lit(DEALS))).otherwise(F.array(F.lit(1))))
+    blocks = labels.join(counts, "label").withColumn("deal", deals).select(
+        "class", "label", "deal", F.pmod(F.xxhash64("class", "deal"), F.ceil(F.col("count") * 2 / BLOCK)).alias("block"))
     inside = materialize(_inside_blocks(items.join(blocks, "class")))
 
-    groups = materialize(components(inside).toDF("class", "group"))
+    # Large components are groups; what is left of a label, linked or not, is one group too.
+    found = materialize(components(inside).toDF("class", "component"))
+    together = found.groupBy("component").agg(F.count("*").alias("count"))
+    sorted_out = found.join(together, "component").join(labels.join(counts.withColumnRenamed("count", "alike"), "label"), "class")
+    rest = F.col("count") < BLOCK // 8
+    groups = materialize(sorted_out.select(
+        "class", "component", F.when(rest, F.xxhash64("label", F.lit("rest"))).otherwise(F.col("component")).alias("group"),
+        (rest & (F.col("alike") > BLOCK // 2)).alias("inside")))
     group_sizes = groups.groupBy("group").agg(F.count("*").alias("members"))
     sized = groups.join(group_sizes, "group")
     matrix = prefix.join(sized, "class")
     columns = matrix.select("shingle", F.struct("members", "group").alias("other")).distinct()
-    # Two groups are compared once, by the classes of the smaller one.
-    hits = (matrix.withColumn("own", F.struct("members", "group")).join(columns, "shingle").where("own < other")
+    # Two groups are compared once, by the classes of the smaller one. A rest that did not fit
+    # into one block is compared with itself as well.
+    hits = (matrix.withColumn("own", F.struct("members", "group")).join(columns, "shingle").where("own < other or (inside and own = other)")
             .groupBy("class", "size", F.col("other.group").alias("group"), F.col("other.members").alias("members"))
             .agg(F.count("*").alias("hits")).where(F.col("hits") >= hits_needed(F.col("size"))))
     asked = materialize(hits.select("class", "group", "members"))
@@ -256,7 +268,7 @@ def class_links(items: DataFrame) -> DataFrame:
                .select("class", "group", _part("class", F.col("queries"), 4 * BLOCK).alias("part"), every(F.col("members"), BLOCK).alias("block"))
                .join(items.select("class", "size", "shingles"), "class"))
     members = (sized.join(load, "group")
-               .select("class", "group", _part("class", F.col("members"), BLOCK).alias("block"), every(F.col("queries"), 4 * BLOCK).alias("part"))
+               .select("class", "component", "group", _part("class", F.col("members"), BLOCK).alias("block"), every(F.col("queries"), 4 * BLOCK).alias("part"))
                .join(items.select("class", "size", "shingles"), "class"))
     return inside.unionAll(_open_groups(queries, members))
 
