@@ -40,7 +40,9 @@ ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SYMBOLS = len(ALPHABET) + 1
 SMOOTHING = 0.5
 # Mean log-likelihood ratio per character pair from which a string is a secret.
-THRESHOLD = 1.0
+THRESHOLD = 2.0
+# Fewer different characters than this make a ruler or a counter, not a secret.
+LEAST_DISTINCT = 8
 
 
 def _matches(text: Column, pattern: Pattern, group: int = 0) -> Column:
@@ -110,8 +112,9 @@ class CharacterModels:
             lambda total, i: total + F.get(weights, s[i - 1] * SYMBOLS + s[i])) / (F.size(s) - 1))
 
     def is_random(self, value: Column) -> Column:
-        """Whether a string is a secret: random, and not just a long number."""
-        return value.rlike("[A-Za-z]") & (self.score(value) >= THRESHOLD)
+        """Whether a string is a secret: random, and no long number, ruler or counter."""
+        varied = F.size(F.array_distinct(F.split(value, ""))) >= LEAST_DISTINCT
+        return value.rlike("[A-Za-z]") & varied & (self.score(value) >= THRESHOLD)
 
 
 def fit_models(samples: DataFrame) -> CharacterModels:
@@ -119,8 +122,9 @@ def fit_models(samples: DataFrame) -> CharacterModels:
 
     ``samples`` needs value (string) and is_random (boolean); rows where either
     is null, and values under two characters, teach nothing. Random strings
-    have no typical pairs, so their model is smoothed towards even use of the
-    characters it saw; without any sample every ratio is 0 and nothing is found.
+    have no typical pairs, so their model is smoothed towards even use of all
+    characters, that of ordinary ones towards how often each character occurs.
+    Without samples of both kinds every ratio is 0 and nothing is found.
     Only the pair counts, at most two per pair of symbols, reach the driver.
     """
     pairs = (samples.where("value is not null and is_random is not null and char_length(value) > 1")
@@ -130,13 +134,19 @@ def fit_models(samples: DataFrame) -> CharacterModels:
              .select("is_random", *[F.coalesce(F.nullif(F.instr(F.lit(ALPHABET), F.substring("pair", at, 1)), F.lit(0)),
                                                F.lit(SYMBOLS)).alias(name) for at, name in ((1, "a"), (2, "b"))])
              .groupBy("is_random", "a", "b").count().collect())
-    counts = {True: [SMOOTHING] * SYMBOLS ** 2, False: [SMOOTHING] * SYMBOLS ** 2}
+    counts = {True: [0.0] * SYMBOLS ** 2, False: [0.0] * SYMBOLS ** 2}
     for row in pairs:
         counts[row.is_random][(row.a - 1) * SYMBOLS + row.b - 1] += row["count"]
+    if not any(counts[True]) or not any(counts[False]):
+        return CharacterModels((0.0,) * SYMBOLS ** 2)
+    even = [1 / SYMBOLS] * SYMBOLS
+    usual = [sum(counts[False][b::SYMBOLS]) + SMOOTHING for b in range(SYMBOLS)]
+    expected = {True: even, False: [n / sum(usual) for n in usual]}
     logs = {}
     for label, cells in counts.items():
         totals = [sum(cells[a * SYMBOLS:(a + 1) * SYMBOLS]) for a in range(SYMBOLS)]
-        logs[label] = [math.log(n / totals[i // SYMBOLS]) for i, n in enumerate(cells)]
+        logs[label] = [math.log((n + SMOOTHING * SYMBOLS * expected[label][i % SYMBOLS]) / (totals[i // SYMBOLS] + SMOOTHING * SYMBOLS))
+                       for i, n in enumerate(cells)]
     return CharacterModels(tuple(r - o for r, o in zip(logs[True], logs[False])))
 
 
