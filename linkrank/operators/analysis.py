@@ -137,7 +137,7 @@ def top_contributors(pages: DataFrame, iterations: int = 1,
     try:
         final = rank.iterate(graph.start_ranks(), graph, iterations, damping, on_step=keep)
         keyed = final.select("corpus", "title", rank_key(F.col("rank")).alias("rank_key"))
-        top = (order.top_k(keyed, nodes)
+        top = (order.top_few(keyed, nodes)
                .select("corpus", F.col("position").alias("node_position"),
                        F.col("title").alias("dst")))
         edges = rank.edges_of(graph.adjacency).join(top, ["corpus", "dst"])
@@ -207,7 +207,7 @@ def damping_sweep(pages: DataFrame, iterations: int = 1, dampings=SWEEP_DAMPINGS
     if ranked is None:
         return pages.sparkSession.createDataFrame(
             [], "corpus string, damping double, position bigint, title string, rank_key bigint")
-    return (order.top_k(ranked, k, keys=("corpus", "damping"))
+    return (order.top_few(ranked, k, keys=("corpus", "damping"))
             .select("corpus", "damping", "position", "title", "rank_key"))
 
 
@@ -219,7 +219,7 @@ def rank_concentration(ranks: DataFrame, k: int = 10) -> DataFrame:
     window = Window.partitionBy("corpus").orderBy(F.col("rank").desc(), F.col("title").asc())
     top_sum = (keyed.select("corpus", "rank", F.row_number().over(window).alias("n"))
                .where(F.col("n") <= k).groupBy("corpus").agg(F.sum("rank").alias("top_sum")))
-    first = (order.top_k(keyed, 1).select("corpus", F.col("title").alias("top_node")))
+    first = (order.top_few(keyed, 1).select("corpus", F.col("title").alias("top_node")))
     return (totals.join(top_sum, "corpus").join(first, "corpus")
             .select("corpus", "nodes", "rank_sum",
                     (F.col("top_sum") / F.col("rank_sum")).alias("top10_share"), "top_node"))

@@ -3,9 +3,8 @@
 Ordering never funnels a group through one task. Full positions come from a
 global range-partitioned sort: every task numbers its own rows, and a small
 table of per-task counts (at most tasks + groups rows) turns those local
-numbers into positions. Top-k uses a window limited to k rows, which Spark
-applies inside each map task before the shuffle, so a corpus holding a third of
-all nodes still ships only k rows per task.
+numbers into positions. Reports of a few rows per group use a window limited to
+that many rows, which Spark applies inside each map task before the shuffle.
 """
 
 from __future__ import annotations
@@ -72,28 +71,25 @@ def sort_ranks(keyed: DataFrame, keys=("corpus",)) -> DataFrame:
     return numbered.select(*keys, "position", "title", "rank_key")
 
 
-# Above this k, a per-task window limit no longer bounds what one task sorts,
-# so top-k switches to the distributed numbering of a global sort.
-WINDOW_LIMIT_MAX_K = 10000
-
-
 def top_k(keyed: DataFrame, k: int = 10, keys=("corpus",), extra=()) -> DataFrame:
     """keys + (position, title, rank_key, extra...): the k highest nodes per group.
 
-    Ties at the k-th place are broken by title. k = 0 gives no rows. For
-    k up to ``WINDOW_LIMIT_MAX_K`` Spark limits each group to k rows inside
-    every task before the shuffle; beyond that the rows are numbered from a
-    global range sort, so no group is ever sorted in a single task.
+    Ties at the k-th place are broken by title. k = 0 gives no rows. Rows are
+    numbered from a global range sort, so no group is sorted in a single task,
+    whatever k is.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
-    cols = [*keys, "title", "rank_key", *extra]
-    if k > WINDOW_LIMIT_MAX_K:
-        numbered = number_rows(keyed.select(*cols), list(keys), report_order())
-        return (numbered.where(F.col("position") <= k)
-                .select(*keys, "position", "title", "rank_key", *extra))
+    numbered = number_rows(keyed.select(*keys, "title", "rank_key", *extra), list(keys), report_order())
+    return (numbered.where(F.col("position") <= k)
+            .select(*keys, "position", "title", "rank_key", *extra))
+
+
+def top_few(keyed: DataFrame, k: int, keys=("corpus",), extra=()) -> DataFrame:
+    """``top_k`` for reports whose k is a small constant: Spark limits each group
+    to k rows inside every task before the only shuffle."""
     window = Window.partitionBy(*keys).orderBy(*report_order())
-    return (keyed.select(*cols, F.row_number().over(window).cast("bigint").alias("position"))
+    return (keyed.select(*keys, "title", "rank_key", *extra, F.row_number().over(window).cast("bigint").alias("position"))
             .where(F.col("position") <= k)
             .select(*keys, "position", "title", "rank_key", *extra))
 

@@ -42,6 +42,8 @@ LOOP_SETTINGS = {"spark.sql.optimizer.runtime.bloomFilter.enabled": "false",
 # edges already spread over every core. The session's shuffle partition count
 # is the upper bound, and on large graphs it is what decides.
 EDGES_PER_PARTITION = 50_000
+# Edges that one partition may hold on a graph of any size.
+MOST_EDGES = 5_000_000
 
 
 @dataclass
@@ -99,10 +101,10 @@ def node_titles(pages: DataFrame, keys=("corpus",)) -> DataFrame:
     return pages.select(*keys, "title").unionByName(targets).distinct()
 
 
-def graph_partitions(edges: int, most: int) -> int:
-    """Partitions for a graph of ``edges`` edges: enough for about
-    ``EDGES_PER_PARTITION`` each, at least one, at most ``most``."""
-    return max(1, min(int(most), -(-int(edges) // EDGES_PER_PARTITION)))
+def graph_partitions(edges: int, enough: int) -> int:
+    """Partitions for a graph of ``edges`` edges: one per ``EDGES_PER_PARTITION``
+    up to ``enough``, then only as many more as keep each under ``MOST_EDGES``."""
+    return max(1, min(int(enough), -(-int(edges) // EDGES_PER_PARTITION)), -(-int(edges) // MOST_EDGES))
 
 
 def prepare_graph(pages: DataFrame, keys=("corpus",)) -> RankGraph:
@@ -110,8 +112,7 @@ def prepare_graph(pages: DataFrame, keys=("corpus",)) -> RankGraph:
 
     ``pages`` holds keys + (title, links) with one row per key and title. The
     pages are persisted first; the job that fills that cache also counts the
-    edges, which sizes the partition count (capped by
-    ``spark.sql.shuffle.partitions``). Adjacency and node set are then
+    edges, which sizes the partition count (see ``graph_partitions``). Adjacency and node set are then
     hash-partitioned on keys + title with that count, so each iteration's
     joins line up with them.
     """

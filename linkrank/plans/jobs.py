@@ -88,15 +88,15 @@ def rank_iterations(spark: SparkSession, state_path: str, out_path: str, iterati
     return state_io.read_state(spark, out_path)
 
 
-def adjacency_nodes(lines: DataFrame, quarantine_path: str | None):
-    """Valid, conflict-free nodes of adjacency lines; invalid and conflicting
+def adjacency_nodes(lines: DataFrame, quarantine_path: str | None, keep_first: bool = False):
+    """One node per (corpus, title) of adjacency lines; invalid and conflicting
     lines are written to ``quarantine_path`` with their reason."""
-    valid, rejects = adjacency.read_adjacency(lines)
+    valid, rejects = adjacency.read_adjacency(lines, keep=("line",))
     valid = materialize(valid)
-    nodes, conflicts = adjacency.settle_conflicts(valid)
+    nodes, conflicts = adjacency.settle_conflicts(valid, keep_first)
     if quarantine_path is not None:
-        conflicting = (valid.join(conflicts.select("corpus", "title"), ["corpus", "title"], "left_semi")
-                       .join(lines.select("line_id", "line"), "line_id")
+        conflicting = (valid.join(conflicts, ["corpus", "title"])
+                       .where(~F.col("line").eqNullSafe(F.col("kept")))
                        .select("line_id", "corpus", F.lit("conflict").alias("reason"), "line"))
         rejects.unionByName(conflicting).write.mode("overwrite").parquet(quarantine_path)
     return nodes
@@ -105,10 +105,11 @@ def adjacency_nodes(lines: DataFrame, quarantine_path: str | None):
 def sort_rank_report(lines: DataFrame, out_path: str, quarantine_path: str) -> DataFrame:
     """Turn saved adjacency text into each corpus's ordered report.
 
-    Invalid lines are quarantined; link targets without a line of their own are
+    Invalid lines are quarantined; of different lines for one node the one with
+    the smallest line_id counts and the others are quarantined too. Link targets without a line of their own are
     not reported. Returns (corpus, position, title, rank_key, rank_text).
     """
-    nodes = adjacency_nodes(lines, quarantine_path)
+    nodes = adjacency_nodes(lines, quarantine_path, keep_first=True)
     return ranked_report(nodes.select("corpus", "title", "rank"), out_path)
 
 

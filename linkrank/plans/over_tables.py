@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, walks
 from linkrank.plans import jobs
 from linkrank.sources import adjacency, report, state as state_io
-from linkrank.sources.storage import materialize, scratch_path
+from linkrank.sources.storage import is_folder, materialize, scratch_path
 from linkrank.sources.tables import read_table, table_path
 from linkrank.streaming import feed
 
@@ -365,8 +365,10 @@ def rank_dump_text_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 # The change feed.
 
 def _feed(spark: SparkSession, folder: str, *outputs: str) -> feed.FeedTables:
-    return feed.run_feed(spark, folder, "page_events.parquet", scratch_path(spark, "feed"),
-                         outputs=outputs)
+    path = table_path(folder, "page_events")
+    # A table is a folder of part files, or a single file that its folder is watched for.
+    source = (path, "*.parquet") if is_folder(spark, path) else (folder, "page_events.parquet")
+    return feed.run_feed(spark, *source, scratch_path(spark, "feed"), outputs=outputs)
 
 
 def stream_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,9 +22,9 @@ classified AS (
   END AS reason
   FROM checked
 ),
-valid AS (SELECT corpus, title, step, CAST(rank_field AS DOUBLE) AS rank, links FROM classified WHERE reason IS NULL),
+valid AS (SELECT line, corpus, title, step, CAST(rank_field AS DOUBLE) AS rank, links FROM classified WHERE reason IS NULL),
 grouped AS (
-  SELECT corpus, title, count(DISTINCT (rank, links, step)) AS versions,
+  SELECT corpus, title, count(DISTINCT line) AS versions,
          min(step) AS step, min(rank) AS rank, min(links) AS links
   FROM valid GROUP BY corpus, title
 ),

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank import schemas
 from linkrank.sources.storage import read_text_by, write_text_by
 
 # A rank field: optional sign, digits, optional fraction, optional exponent.
-RANK_FIELD = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+RANK_FIELD = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A count field: a whole number.
-COUNT_FIELD = r"^[0-9]+$"
+# Characters at which text files are split into lines.
+LINE_BREAK = r"[\r\n]"
+COUNT_FIELD = r"^[0-9]+\z"
 
 
 def adjacency_line(title: Column, rank: Column, links: Column) -> Column:
@@ -34,7 +35,9 @@ def export_problem(title: Column, rank: Column, links: Column) -> Column:
     return (F.when(title.contains("\t"), F.lit("tab_in_title"))
             .when(title == "", F.lit("empty_title"))
             .when(F.isnan(rank) | F.abs(rank).eqNullSafe(F.lit(float("inf"))), F.lit("bad_rank"))
-            .when(F.exists(links, lambda l: (l == "") | l.contains("|")), F.lit("bad_link")))
+            .when(title.rlike(LINE_BREAK) | F.exists(links, lambda l: l.rlike(LINE_BREAK)), F.lit("line_break"))
+            .when(F.exists(links, lambda l: (l == "") | l.contains("||") | l.startswith("|") | l.endswith("|")),
+                  F.lit("bad_link")))
 
 
 def encode_state(state: DataFrame, keys=("corpus",)) -> tuple[DataFrame, DataFrame]:
@@ -91,20 +94,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         reason.alias("reason"))
 
 
-def read_adjacency_table(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a table of adjacency lines (line_id, corpus, step, line)."""
-    return spark.read.schema(schemas.ADJACENCY_LINES).parquet(path)
-
-
-def read_adjacency(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def read_adjacency(lines: DataFrame, keep=()) -> tuple[DataFrame, DataFrame]:
     """(valid, rejects) for a table of adjacency lines.
 
-    valid: (line_id, corpus, step, title, rank, links), one row per valid line.
+    valid: (line_id, corpus, step, title, rank, links), one row per valid line,
+    and the input columns named in ``keep``.
     rejects: (line_id, corpus, reason, line), the line copied verbatim.
     """
     parsed = parse_lines(lines)
     valid = (parsed.where(F.col("reason").isNull())
-             .select("line_id", "corpus", "step", "title", "rank", "links"))
+             .select("line_id", "corpus", "step", "title", "rank", "links", *keep))
     rejects = (parsed.where(F.col("reason").isNotNull())
                .select("line_id", "corpus", "reason", "line"))
     return valid, rejects
@@ -128,18 +127,19 @@ def load_adjacency_text(spark: SparkSession, path: str, step: int) -> tuple[Data
     return read_adjacency(lines)
 
 
-def settle_conflicts(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(nodes, conflicts) from valid lines.
+def settle_conflicts(valid: DataFrame, keep_first: bool = False) -> tuple[DataFrame, DataFrame]:
+    """(nodes, conflicts) from valid lines that carry their ``line`` text.
 
-    Identical lines count once. When different lines name the same
-    (corpus, title), all of them are set aside as conflicting.
-    nodes: (corpus, title, step, rank, links); conflicts: (corpus, title, lines).
+    Identical lines count once. When different lines name the same (corpus,
+    title), all of them are set aside, or with ``keep_first`` all but the one
+    with the smallest line_id.
+    nodes: (corpus, title, step, rank, links); conflicts: (corpus, title, lines,
+    kept), where kept is the text of the line that counts, if any does.
     """
     grouped = (valid.groupBy("corpus", "title")
-               .agg(F.count_distinct(F.col("rank"), F.col("links"), F.col("step")).alias("versions"),
-                    F.min("step").alias("step"), F.min("rank").alias("rank"),
-                    F.min("links").alias("links")))
-    nodes = grouped.where(F.col("versions") == 1).select("corpus", "title", "step", "rank", "links")
-    conflicts = (grouped.where(F.col("versions") > 1)
-                 .select("corpus", "title", F.col("versions").alias("lines")))
-    return nodes, conflicts
+               .agg(F.count_distinct("line").alias("lines"),
+                    F.min_by(F.struct("step", "rank", "links", "line"), "line_id").alias("first")))
+    nodes = (grouped if keep_first else grouped.where("lines = 1")).select(
+        "corpus", "title", "first.step", "first.rank", "first.links")
+    kept = F.col("first.line") if keep_first else F.lit(None).cast("string")
+    return nodes, grouped.where("lines > 1").select("corpus", "title", "lines", kept.alias("kept"))

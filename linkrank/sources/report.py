@@ -11,15 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.sources.storage import read_text_by, write_text_by
+from linkrank.sources.storage import full_path, read_text_by, write_text_by
 from linkrank.operators.order import number_rows, report_order, report_line, sort_tagged
 
 
 def check_output(output: str, *inputs: str) -> None:
     """Refuse an output location that is, or contains, one of the inputs."""
-    out = output.rstrip("/")
+    spark = SparkSession.active()
+    out = full_path(spark, output)
     for src in inputs:
-        s = src.rstrip("/")
+        s = full_path(spark, src)
         if s == out or s.startswith(out + "/"):
             raise ValueError(f"output {output!r} is or contains input {src!r}")
 
@@ -29,7 +30,8 @@ def write_report_tagged(tagged: DataFrame, path: str, keys=("corpus",)) -> None:
 
     Each corpus gets its own folder of part files, replacing earlier output.
     """
-    lines = (tagged.sortWithinPartitions("_task", "_seq")
+    # The partitioned writer wants rows by key; sorted by key and place, they stay in order.
+    lines = (tagged.sortWithinPartitions(*keys, "_task", "_seq")
              .select(report_line(F.col("rank_text"), F.col("title")).alias("value"), *keys))
     write_text_by(lines, path, keys)
 

@@ -59,13 +59,30 @@ def session_settings(spark: SparkSession, settings: dict[str, str]):
                 spark.conf.set(key, value)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists on its file system (local, HDFS or object store)."""
+def _file_system(spark: SparkSession, path: str):
+    """A path and the file system (local, HDFS or object store) it lies on."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists."""
+    hadoop_path, fs = _file_system(spark, path)
     return bool(fs.exists(hadoop_path))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists and is a folder."""
+    hadoop_path, fs = _file_system(spark, path)
+    return bool(fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory())
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path in full: with scheme and authority, without ``.`` and ``..``."""
+    hadoop_path, fs = _file_system(spark, path)
+    return fs.makeQualified(hadoop_path).toUri().normalize().toString().rstrip("/")
+
+
 def write_text_by(df: DataFrame, path: str, keys) -> None:
     """Write a ``value`` column as text, one folder per key value, replacing
     earlier output at ``path``. An empty input still replaces it, with an

@@ -1,14 +1,12 @@
 """The page change feed as a Structured Streaming job.
 
-One streaming query reads the feed with a declared schema and drops
-redelivered events in the state store: a redelivery repeats the whole row,
-ingest time included, so deduplicating on (event_id, ingest_time) under a
-watermark on ingest time keeps the state bounded to the watermark delay while
-still catching every copy of an event.
-
-Each micro-batch then writes, under its own batch id, four outputs: the
-distinct events, the quarantined events with their reason, the winning change
-per page key, and per-day change counts. Writes replace the batch's own folder,
+One streaming query reads the feed with a declared schema. It keeps no state:
+files may arrive in any order and at any time, and events delivered again are
+dropped where the outputs are read, so nothing is ever too late to count.
+
+Each micro-batch writes, under its own batch id, four outputs: the
+events, the quarantined events with their reason, the winning change per page
+key, and the valid changes without their pages. Writes replace the batch's own folder,
 so a batch replayed after a failure rewrites the same files; the checkpoint
 records finished batches, so a restart neither loses nor repeats events.
 
@@ -28,8 +26,8 @@ from linkrank import schemas
 from linkrank.functions import text
 from linkrank.sources.storage import path_exists
 
-# How far the feed may run out of ingest order before a copy is missed.
-DEDUPE_DELAY = "1 hour"
+# Feed files one micro-batch takes at most.
+FILES_PER_BATCH = 1000
 VALID_ACTIONS = ("create", "edit", "delete")
 MICROS_PER_DAY = 86_400_000_000
 
@@ -65,21 +63,8 @@ class FeedTables:
         return f"{self.root}/pages"
 
 
-def read_event_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet") -> DataFrame:
-    """The change feed as a stream: Parquet files in ``folder`` matching ``file_glob``."""
-    return (spark.readStream.schema(schemas.PAGE_EVENTS)
-            .option("pathGlobFilter", file_glob).parquet(folder))
-
-
-def dedupe_events(events: DataFrame, delay: str = DEDUPE_DELAY) -> DataFrame:
-    """Keep each event once; works on streams and on batch DataFrames."""
-    if events.isStreaming:
-        events = events.withWatermark("ingest_time", delay)
-    return events.dropDuplicates(["event_id", "ingest_time"])
-
-
 def normalized_action(action: Column) -> Column:
-    return F.lower(F.trim(action))
+    return F.lower(F.regexp_replace(action, r"(?U)^\s+|\s+$", ""))
 
 
 def event_problem() -> Column:
@@ -109,9 +94,9 @@ def quarantined(events: DataFrame) -> DataFrame:
 
 
 def valid_changes(events: DataFrame) -> DataFrame:
-    """Valid events keyed by page: (corpus, title, action, event_time, rev_id, page)."""
+    """Valid events keyed by page: (event_id, corpus, title, action, event_time, rev_id, page)."""
     return (events.where(event_problem().isNull())
-            .select("corpus", page_key(F.col("title")).alias("title"),
+            .select("event_id", "corpus", page_key(F.col("title")).alias("title"),
                     normalized_action(F.col("action")).alias("action"),
                     "event_time", "rev_id", "page"))
 
@@ -148,15 +133,14 @@ def _write_batch(tables: FeedTables, outputs):
             if "changes" in outputs:
                 newest_change(changes).write.mode("overwrite").parquet(f"{tables.changes}/{part}")
             if "daily" in outputs:
-                daily_counts(changes).write.mode("overwrite").parquet(f"{tables.daily}/{part}")
+                changes.drop("page").write.mode("overwrite").parquet(f"{tables.daily}/{part}")
         finally:
             batch.unpersist()
     return write
 
 
 def run_feed(spark: SparkSession, folder: str, file_glob: str, out_root: str,
-             max_files_per_trigger: int | None = None, outputs=FEED_OUTPUTS,
-             dedupe_delay: str = DEDUPE_DELAY) -> FeedTables:
+             max_files_per_trigger: int = FILES_PER_BATCH, outputs=FEED_OUTPUTS) -> FeedTables:
     """Process every feed file available now, resuming from the checkpoint
     under ``out_root`` if an earlier run stopped; returns the output tables.
 
@@ -169,10 +153,9 @@ def run_feed(spark: SparkSession, folder: str, file_glob: str, out_root: str,
         raise ValueError(f"unknown feed outputs: {sorted(unknown)}")
     tables = FeedTables(out_root)
     reader = (spark.readStream.schema(schemas.PAGE_EVENTS)
-              .option("pathGlobFilter", file_glob))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (dedupe_events(reader.parquet(folder), dedupe_delay).writeStream
+              .option("pathGlobFilter", file_glob)
+              .option("maxFilesPerTrigger", max_files_per_trigger))
+    query = (reader.parquet(folder).writeStream
              .foreachBatch(_write_batch(tables, tuple(outputs)))
              .option("checkpointLocation", tables.checkpoint)
              .trigger(availableNow=True)
@@ -193,14 +176,14 @@ EVENT_COLUMNS = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schem
 
 def distinct_events(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """All events of the feed, each once."""
-    return _read_parts(spark, tables.events, EVENT_COLUMNS + ", batch bigint").drop("batch")
+    return _read_parts(spark, tables.events, EVENT_COLUMNS + ", batch bigint").drop("batch").dropDuplicates(["event_id"])
 
 
 def quarantine_table(spark: SparkSession, tables: FeedTables) -> DataFrame:
     """Malformed events set aside by the feed: (event_id, corpus, reason, action, title)."""
     return _read_parts(spark, tables.quarantine,
                        "event_id bigint, corpus string, reason string, action string, "
-                       "title string, batch bigint").drop("batch")
+                       "title string, batch bigint").drop("batch").dropDuplicates(["event_id"])
 
 
 def late_events(events: DataFrame, allowed_seconds: float = 3600.0) -> DataFrame:
@@ -242,12 +225,11 @@ def write_page_table(pages: DataFrame, path: str) -> DataFrame:
 
 
 def daily_edits(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    """(corpus, title, day, changes, edits) summed over every batch."""
-    parts = _read_parts(spark, tables.daily,
-                        "corpus string, title string, day date, changes bigint, "
-                        "edits bigint, batch bigint")
-    return (parts.groupBy("corpus", "title", "day")
-            .agg(F.sum("changes").alias("changes"), F.sum("edits").alias("edits")))
+    """(corpus, title, day, changes, edits) over every batch, each event counted once."""
+    changes = _read_parts(spark, tables.daily,
+                          "event_id bigint, corpus string, title string, action string, "
+                          "event_time timestamp, rev_id bigint, batch bigint")
+    return daily_counts(changes.dropDuplicates(["event_id"]))
 
 
 def pages_as_dump(pages: DataFrame) -> DataFrame:

@@ -78,7 +78,33 @@ def test_conflicting_lines_are_set_aside(spark):
     table = spark.createDataFrame(
         [(1, "w", 1, "A\t1.0||0"), (2, "w", 1, "A\t1.0||0"), (3, "w", 1, "B\t1.0||0"),
          (4, "w", 1, "B\t2.0||0")], "line_id bigint, corpus string, step int, line string")
-    valid, _ = adjacency.read_adjacency(table)
+    valid, _ = adjacency.read_adjacency(table, keep=("line",))
     nodes, conflicts = adjacency.settle_conflicts(valid)
     assert [r.title for r in nodes.collect()] == ["A"]
     assert [(r.title, r.lines) for r in conflicts.collect()] == [("B", 2)]
+
+
+def test_first_of_differing_lines_counts_when_asked(spark):
+    table = spark.createDataFrame(
+        [(9, "w", 1, "B\t1.0||0"), (4, "w", 1, "B\t1.00||0")], "line_id bigint, corpus string, step int, line string")
+    valid, _ = adjacency.read_adjacency(table, keep=("line",))
+    assert adjacency.settle_conflicts(valid)[0].count() == 0
+    nodes, conflicts = adjacency.settle_conflicts(valid, keep_first=True)
+    assert [r.title for r in nodes.collect()] == ["B"]
+    assert [r.kept for r in conflicts.collect()] == ["B\t1.00||0"]
+
+
+def test_numbers_followed_by_a_line_end_are_refused(spark):
+    # Made-up lines whose number fields end with a line terminator.
+    table = spark.createDataFrame(
+        [(1, "w", 1, "A\t1.0||0\r"), (2, "w", 1, "B\t0.5\u2028||0")], "line_id bigint, corpus string, step int, line string")
+    _, rejects = adjacency.read_adjacency(table)
+    assert {r.line_id: r.reason for r in rejects.collect()} == {1: "bad_count", 2: "bad_rank"}
+
+
+def test_single_pipes_survive_and_line_breaks_are_refused(spark):
+    rows = [("w", "a", 1.0, ["x|y"]), ("w", "b", 1.0, ["x\ny"]), ("w", "c", 1.0, ["x|"])]
+    state = spark.createDataFrame(rows, "corpus string, title string, rank double, links array<string>")
+    lines, rejects = adjacency.encode_state(state)
+    assert [r.title for r in lines.collect()] == ["a"]
+    assert {r.title: r.reason for r in rejects.collect()} == {"b": "line_break", "c": "bad_link"}

@@ -99,3 +99,27 @@ def test_one_file_per_batch_matches_one_batch(spark, scratch):
     for read in (lambda t: feed.current_pages(spark, t, dump), lambda t: feed.daily_edits(spark, t),
                  lambda t: feed.distinct_events(spark, t), lambda t: feed.quarantine_table(spark, t)):
         assert sorted(read(batched).collect()) == sorted(read(whole).collect())
+
+
+def test_events_delivered_days_late_in_a_later_file_still_count(spark, scratch):
+    import shutil
+    in_order = sorted(EVENTS, key=lambda e: e[6])
+    src, out = f"{scratch}/src", f"{scratch}/out"
+    write_events(spark, in_order[-2:], f"{src}/table")
+    feed.run_feed(spark, f"{src}/table", "*.parquet", out)
+    write_events(spark, in_order[:-1], f"{src}/late")
+    shutil.copytree(f"{src}/late", f"{src}/table", dirs_exist_ok=True)
+    tables = feed.run_feed(spark, f"{src}/table", "*.parquet", out)
+    assert sorted(r.event_id for r in feed.distinct_events(spark, tables).collect()) == [1, 2, 3, 4, 5, 6, 7, 8, 9]
+    assert sum(r.changes for r in feed.daily_edits(spark, tables).collect()) == 6
+
+
+def test_feed_table_may_be_a_folder_of_part_files(spark, scratch):
+    from linkrank.plans import over_tables
+    spark.createDataFrame(EVENTS, schemas.PAGE_EVENTS).repartition(3).write.parquet(f"{scratch}/page_events.parquet")
+    assert over_tables.stream_dedupe_events(spark, scratch).count() == 9
+
+
+def test_actions_are_trimmed_of_all_white_space(spark):
+    rows = spark.createDataFrame([("edit\t",), ("\u00a0Create \n",)], "action string")
+    assert [r[0] for r in rows.select(feed.normalized_action(rows.action)).collect()] == ["edit", "create"]

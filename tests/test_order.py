@@ -63,16 +63,17 @@ def test_empty_input(spark):
     assert order.top_k(data, 10).count() == 0
 
 
-def test_top_k_is_limited_before_the_shuffle(spark):
+def test_short_reports_are_limited_before_the_shuffle(spark):
     rows = [("c", f"t{i}", float(i)) for i in range(100)]
-    plan = order.top_k(keyed(spark, rows), 10)._jdf.queryExecution().executedPlan().toString()
+    plan = order.top_few(keyed(spark, rows), 10)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
 
 
-def test_large_k_uses_the_global_numbering(spark):
+def test_top_k_works_alike_for_every_k(spark):
     rows = [("c", f"t{i:05d}", float(i % 50)) for i in range(300)] + [("d", "only", 1.0)]
     data = keyed(spark, rows)
-    small = {(r.corpus, r.position, r.title) for r in order.top_k(data, 300).collect()}
-    large = order.top_k(data, order.WINDOW_LIMIT_MAX_K + 1)
+    small = {(r.corpus, r.position, r.title) for r in order.top_few(data, 300).collect()}
+    assert "WindowGroupLimit" not in order.top_k(data, 10)._jdf.queryExecution().executedPlan().toString()
+    large = order.top_k(data, 20_000)
     assert "WindowGroupLimit" not in large._jdf.queryExecution().executedPlan().toString()
     assert {(r.corpus, r.position, r.title) for r in large.collect()} == small

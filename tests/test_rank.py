@@ -109,6 +109,7 @@ def test_partition_count_follows_graph_size():
     assert rank.graph_partitions(0, 200) == 1
     assert rank.graph_partitions(rank.EDGES_PER_PARTITION * 3 + 1, 200) == 4
     assert rank.graph_partitions(rank.EDGES_PER_PARTITION * 1000, 200) == 200
+    assert rank.graph_partitions(rank.MOST_EDGES * 1000, 200) == 1000
 
 
 def saved_state(pages, iterations):
