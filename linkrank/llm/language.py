@@ -29,7 +29,7 @@ SAMPLE_DOCS = 4000
 ROUNDS = 2
 SMOOTHING = 0.1
 # Words whose scores a Python worker keeps; beyond them it starts afresh.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 300_000
 # Texts whose new words are scored together.
 TOGETHER = 1000
 

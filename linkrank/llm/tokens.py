@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Words a Python worker keeps encoded; beyond them it starts afresh.
-MEMO_WORDS = 1_500_000
+MEMO_WORDS = 1_000_000
 ID_BYTES = 4
 SEPARATOR = "\0"
 TOGETHER = 500
