@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from linkrank.sources.storage import materialize
 
 
+LINKS_PER_TASK = 500_000
+
+
 def _hang_on_smallest(links: DataFrame, smallest: DataFrame) -> DataFrame:
     """Link every neighbour of a node to the smallest node around it instead."""
     return links.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
@@ -45,6 +48,8 @@ def components(links: DataFrame) -> DataFrame:
     stars = materialize(ends.where("u > v").distinct())
     before, now = None, _state(stars)
     while now != before:
+        # Few links need few tasks, each of which leaves files behind.
+        stars = stars.coalesce(now[0] // LINKS_PER_TASK + 1)
         stars = materialize(_small_star(_large_star(stars)))
         before, now = now, _state(stars)
     leaves = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))

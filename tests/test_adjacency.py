@@ -56,7 +56,7 @@ def test_export_reads_back_exactly(spark, scratch):
     rng = random.Random(9)
     rows = [("w", f"t{i}", random_double(rng), sorted({f"L{rng.randrange(9)}" for _ in range(i % 4)}))
             for i in range(300)]
-    rows += [("w", "tab\tin title", 1.0, []), ("w", "pipe", 1.0, ["a|b"]), ("v", "p", 0.15, [])]
+    rows += [("w", "tab\tin title", 1.0, []), ("w", "pipe", 1.0, ["a||b"]), ("v", "p", 0.15, [])]
     state = spark.createDataFrame(rows, "corpus string, title string, rank double, links array<string>")
     lines, rejects = adjacency.write_adjacency(state, f"{scratch}/adj")
     assert {(r.title, r.reason) for r in rejects.collect()} == {
