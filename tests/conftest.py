@@ -12,7 +12,7 @@ def spark():
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.ui.enabled", "false")
                # Sorts spill early, as they do on large data.
-               .config("spark.shuffle.spill.numElementsForceSpillThreshold", "2000")
+               .config("spark.shuffle.spill.numElementsForceSpillThreshold", "10000")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
