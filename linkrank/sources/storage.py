@@ -80,7 +80,9 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def full_path(spark: SparkSession, path: str) -> str:
     """A path in full: with scheme and authority, without ``.`` and ``..``."""
     hadoop_path, fs = _file_system(spark, path)
-    return fs.makeQualified(hadoop_path).toUri().normalize().toString().rstrip("/")
+    uri = fs.makeQualified(hadoop_path).toUri().normalize()
+    # Put together from its parts: "file:/data" and "file:///data" are the same place.
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath()}".rstrip("/")
 
 
 def write_text_by(df: DataFrame, path: str, keys) -> None:
