@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING, rank_key
 from linkrank.operators import order, rank
-from linkrank.sources.storage import materialize, session_settings
+from linkrank.sources.storage import broadcast_if_small, materialize, session_settings
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -120,8 +120,8 @@ def top_contributors(pages: DataFrame, iterations: int = 1,
 
     For each of the top ``nodes`` nodes of each corpus, the ``sources`` linking
     pages that sent it the most rank in the last iteration: the page's rank
-    after N - 1 iterations over its out-degree. Only edges into the top nodes
-    are expanded, and the top-k windows are limited inside each task, so a hub
+    after N - 1 iterations over its out-degree. Edges into other nodes are
+    dropped before any shuffle, and the top-k windows are limited inside each task, so a hub
     with millions of in-links ships only a few candidate rows per task.
     """
     if iterations < 1:
@@ -140,7 +140,7 @@ def top_contributors(pages: DataFrame, iterations: int = 1,
         top = (order.top_few(keyed, nodes)
                .select("corpus", F.col("position").alias("node_position"),
                        F.col("title").alias("dst")))
-        edges = rank.edges_of(graph.adjacency).join(top, ["corpus", "dst"])
+        edges = rank.edges_of(graph.adjacency).join(broadcast_if_small(top), ["corpus", "dst"])
         sent = (edges.join(kept["previous"].select("corpus", F.col("title").alias("src"), "rank"),
                            ["corpus", "src"])
                 .select("corpus", "node_position", F.col("dst").alias("node"),
@@ -159,14 +159,17 @@ def top_contributors(pages: DataFrame, iterations: int = 1,
     return result
 
 
-def rank_variants(pages: DataFrame, settings: DataFrame, variants: list[str]) -> DataFrame:
+def rank_variants(pages: DataFrame, settings: DataFrame) -> DataFrame | None:
     """Rank every corpus under several settings at once.
 
-    ``settings`` holds (corpus, *variants, damping, iterations), a few rows per
-    corpus. All variants share one persisted adjacency; variants with fewer
-    iterations drop out of the loop when done. Returns
-    (*variants, corpus, title, rank, rank_key) with damping and iterations.
+    ``settings`` holds (corpus, damping, iterations), a few rows per corpus. All
+    share one persisted adjacency, and those that differ only in iterations
+    share one ranking, whose ranks are taken at each count asked for. Returns
+    (damping, corpus, title, iterations, rank, rank_key), or None without settings.
     """
+    variants = ["damping"]
+    settings = settings.groupBy("corpus", "damping").agg(
+        F.max("iterations").alias("iterations"), F.collect_set("iterations").alias("stops"))
     graph = rank.prepare_graph(pages)
     vgraph = rank.with_variants(graph, settings, variants)
     max_iterations = settings.agg(F.max("iterations")).first()[0]
@@ -182,7 +185,8 @@ def rank_variants(pages: DataFrame, settings: DataFrame, variants: list[str]) ->
                     keys=vgraph.keys, variants=vgraph.variants,
                     partitions=vgraph.partitions)
                 nxt = materialize(rank.rank_step(current, step_graph, None))
-                finished.append(nxt.where(F.col("iterations") == i))
+                finished.append(nxt.where(F.array_contains("stops", F.lit(i)))
+                                .withColumn("iterations", F.lit(i)).drop("stops"))
                 current = nxt.where(F.col("iterations") > i)
         result = materialize(_union(finished)) if finished else None
     finally:
@@ -203,7 +207,7 @@ def damping_sweep(pages: DataFrame, iterations: int = 1, dampings=SWEEP_DAMPINGS
     settings = (pages.select("corpus").distinct()
                 .select("corpus", F.explode(values).alias("damping"))
                 .withColumn("iterations", F.lit(int(iterations))))
-    ranked = rank_variants(pages, settings, ["damping"])
+    ranked = rank_variants(pages, settings)
     if ranked is None:
         return pages.sparkSession.createDataFrame(
             [], "corpus string, damping double, position bigint, title string, rank_key bigint")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import rank_key, rank_text
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import broadcast_if_small, materialize
 
 # Report order: highest key first, ties by title in code-point order.
 def report_order() -> list[Column]:
@@ -52,7 +52,8 @@ def number_tagged(tagged: DataFrame, groups: list[str], name: str = "position")
     offsets = counts.select(*groups, "_task", "_first",
                             F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
     out_cols = [c for c in tagged.columns if c not in ("_task", "_seq")]
-    return (tagged.join(offsets, [*groups, "_task"])
+    # With the offsets broadcast, the sorted rows stay where they are.
+    return (tagged.join(broadcast_if_small(offsets), [*groups, "_task"])
             .select(*out_cols,
                     (F.col("_offset") + F.col("_seq") - F.col("_first") + 1)
                     .cast("bigint").alias(name)))

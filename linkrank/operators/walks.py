@@ -7,52 +7,27 @@ by ``walks``, is the v-th entry of 1 (I - dP)^-1, so (1 - d) * visits / walks
 estimates the fixed point of the damped update that iterations approach.
 
 Walkers are never tracked one by one: each step carries a count of walkers per
-node, so a hub visited by millions of walkers is one row. Splitting a count
-over a node's links is a binomial then multinomial draw, done with NumPy in an
-Arrow-batched ``mapInPandas`` over rows that Spark has already joined and
-partitioned; the counts are then re-aggregated with a partial aggregate.
+node, so a hub visited by millions of walkers is one row. Each link takes its
+equal share of the count, rounded up or down at random so that the expected
+number is exact. The random numbers are hashes of the link and the step: a task
+that runs again after a lost executor moves the same walkers.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING, rank_key
 from linkrank.operators import rank
 from linkrank.sources.storage import materialize, session_settings
 
-MOVES_SCHEMA = "corpus string, title string, walkers bigint"
 
-
-def _mover(damping: float, seed: int, step: int):
-    def move(batches):
-        from pyspark import TaskContext
-        ctx = TaskContext.get()
-        part = ctx.partitionId() if ctx is not None else 0
-        rng = np.random.default_rng([seed, step, part])
-        for pdf in batches:
-            out_corpus, out_title, out_count = [], [], []
-            for corpus, links, walkers in zip(pdf["corpus"], pdf["links"], pdf["walkers"]):
-                if links is None or len(links) == 0 or walkers <= 0:
-                    continue
-                going = rng.binomial(int(walkers), damping)
-                if going == 0:
-                    continue
-                split = rng.multinomial(going, np.full(len(links), 1.0 / len(links)))
-                hit = np.nonzero(split)[0]
-                out_corpus.extend([corpus] * len(hit))
-                out_title.extend(links[j] for j in hit)
-                out_count.extend(int(split[j]) for j in hit)
-            if out_count:
-                yield pd.DataFrame({"corpus": pd.Series(out_corpus, dtype=object),
-                                    "title": pd.Series(out_title, dtype=object),
-                                    "walkers": pd.Series(out_count, dtype="int64")})
-    return move
+def _uniform(*values: Column | str) -> Column:
+    """A number from 0 up to 1 that depends on the values only."""
+    return F.pmod(F.xxhash64(*values), F.lit(1 << 53)) / F.lit(float(1 << 53))
 
 
 def monte_carlo_rank(pages: DataFrame, walks: int = 32, damping: float = DEFAULT_DAMPING,
@@ -73,11 +48,12 @@ def monte_carlo_rank(pages: DataFrame, walks: int = 32, damping: float = DEFAULT
             while True:
                 visits.append(walkers)
                 step += 1
-                joined = walkers.join(graph.adjacency.select("corpus", "title", "links"),
-                                      ["corpus", "title"])
-                moved = (joined.select("corpus", "links", "walkers")
-                         .mapInPandas(_mover(damping, seed, step), MOVES_SCHEMA)
-                         .groupBy("corpus", "title").agg(F.sum("walkers").alias("walkers")))
+                links = (walkers.join(graph.adjacency, ["corpus", "title"])
+                         .select("corpus", "title", F.explode("links").alias("link"),
+                                 (F.col("walkers") * damping / F.col("out_degree")).alias("share")))
+                going = F.floor(F.col("share") + _uniform("corpus", "title", "link", F.lit(step), F.lit(seed)))
+                moved = (links.select("corpus", F.col("link").alias("title"), going.alias("walkers"))
+                         .where("walkers > 0").groupBy("corpus", "title").agg(F.sum("walkers").alias("walkers")))
                 walkers = materialize(moved)
                 if walkers.isEmpty():
                     break

@@ -197,7 +197,7 @@ def run_requested_ranks(runs: DataFrame, corpora: DataFrame, dump: DataFrame,
     settings = valid.select("corpus", "iterations", "damping").distinct()
     wanted = dump.join(settings.select("corpus").distinct(), "corpus", "left_semi")
     pages = parse.pages_of(wanted)
-    ranked = analysis.rank_variants(pages, settings, ["iterations", "damping"])
+    ranked = analysis.rank_variants(pages, settings)
     empty = dump.sparkSession.createDataFrame(
         [], "run_id bigint, corpus string, position bigint, title string, rank_key bigint")
     if ranked is None:

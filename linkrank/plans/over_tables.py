@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, walks
-from linkrank.plans import jobs
+from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import is_folder, materialize, scratch_path
 from linkrank.sources.tables import read_table, table_path
@@ -317,6 +317,11 @@ def sort_rank_report(spark: SparkSession, folder: str) -> DataFrame:
                                  scratch_path(spark, "report"), scratch_path(spark, "quarantine"))
 
 
+def rank_report_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Positions that each title gained or lost between its corpus's two latest saved reports."""
+    return report_diff.rank_report_diff(read_table(spark, folder, "report_lines"), scratch_path(spark, "quarantine"))
+
+
 def resume_from_adjacency(spark: SparkSession, folder: str) -> DataFrame:
     """A stopped run continued from its adjacency text by one update, saved as a typed state."""
     return jobs.resume_from_adjacency(read_table(spark, folder, "adjacency_lines"),

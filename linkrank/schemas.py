@@ -54,6 +54,13 @@ RANK_RUNS = T.StructType([
     T.StructField("requested_at", T.TimestampType()),
 ])
 
+REPORT_LINES = T.StructType([
+    T.StructField("line_id", T.LongType()),
+    T.StructField("corpus", T.StringType()),
+    T.StructField("dump_date", T.DateType()),
+    T.StructField("line", T.StringType()),
+])
+
 PART = T.StructType([
     T.StructField("p_partkey", T.LongType()),
     T.StructField("p_name", T.StringType()),
@@ -70,6 +77,7 @@ TABLES = {
     "dump_lines": DUMP_LINES,
     "page_events": PAGE_EVENTS,
     "adjacency_lines": ADJACENCY_LINES,
+    "report_lines": REPORT_LINES,
     "rank_state": RANK_STATE,
     "wiki_corpora": WIKI_CORPORA,
     "rank_runs": RANK_RUNS,

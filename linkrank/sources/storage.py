@@ -13,6 +13,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Rows of a few short columns, so some ten megabytes at most.
+BROADCAST_ROWS = 100_000
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session uses for checkpoints."""
@@ -43,6 +46,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """Write a table that is expected to be small and mark it for broadcast if it
+    has at most ``BROADCAST_ROWS`` rows; joins with a larger one shuffle."""
+    df = materialize(df)
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: dict[str, str]):
     """Apply SQL settings for the duration of a block, then restore them."""

@@ -46,8 +46,10 @@ def test_rank_quantiles(spark, pages):
     for r in got:
         values = by_corpus[r.corpus]
         assert r.rank in values
-        share = sum(v <= r.rank for v in values) / len(values)
-        assert abs(share - r.q) <= 0.01 or share >= r.q
+        # Equal ranks cover a range of quantiles, which must hold q.
+        below = sum(v < r.rank for v in values) / len(values)
+        up_to = sum(v <= r.rank for v in values) / len(values)
+        assert below - 0.01 <= r.q <= up_to + 0.01
 
 
 def test_random_walks_approach_the_fixed_point(spark):

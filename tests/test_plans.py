@@ -3,7 +3,7 @@ reshuffle of the static graph, pruned scans."""
 
 import re
 
-from linkrank.operators import graph, parse, rank
+from linkrank.operators import graph, order, parse, rank
 from linkrank.sources.storage import materialize, session_settings
 from linkrank.sources.tables import read_table
 
@@ -67,3 +67,12 @@ def test_counts_per_target_combine_before_shuffle(spark, tables):
     pages = parse.pages_of(read_table(spark, tables, "dump_lines"))
     plan = plan_of(graph.in_degrees(pages))
     assert "partial_count" in plan
+
+
+def test_numbering_leaves_sorted_rows_in_place(spark):
+    rows = spark.range(1000).selectExpr("'w' as corpus", "cast(id as string) as title", "id % 7 as rank_key")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        names = [name for name, _ in plan_nodes(order.sort_ranks(rows))]
+        plan = plan_of(order.sort_ranks(rows))
+    assert "BroadcastHashJoin" in plan
+    assert "hashpartitioning" not in plan and "SortMergeJoin" not in plan and "Exchange" not in names

@@ -9,7 +9,7 @@ import pytest
 from linkrank.plans import over_tables
 from linkrank.sql import reference_sql
 
-TABLES = ["dump_lines", "page_events", "adjacency_lines", "rank_state", "wiki_corpora", "rank_runs"]
+TABLES = ["dump_lines", "page_events", "adjacency_lines", "rank_state", "wiki_corpora", "rank_runs", "report_lines"]
 
 
 def normalized(value):
