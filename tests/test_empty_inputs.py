@@ -10,7 +10,8 @@ from linkrank.plans import over_tables
 JOBS = ["rank_dump", "rank_top10", "write_ranking", "write_adjacency", "damping_sweep",
         "pagerank_until_converged", "monte_carlo_rank", "run_requested_ranks",
         "stream_upsert_dump", "stream_daily_edits", "rank_changes_after_feed", "corpus_summary",
-        "sort_rank_report", "resume_from_adjacency", "rank_state_audit", "top_contributors"]
+        "sort_rank_report", "resume_from_adjacency", "rank_state_audit", "top_contributors",
+        "rank_report_diff"]
 
 
 @pytest.fixture(scope="module")
