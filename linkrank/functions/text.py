@@ -60,3 +60,24 @@ def link_targets(page: Column) -> Column:
 def namespace_of(title: Column) -> Column:
     """Text before the first colon of a title, verbatim."""
     return F.substring_index(title, ":", 1)
+
+
+def link_label(raw: Column) -> Column:
+    """What a reader sees of a raw link: the text after its first '|', or all of it, stripped."""
+    return F.regexp_replace(F.regexp_replace(raw, r"^[^|]*\|", ""), EDGE_CONTROLS, "")
+
+
+def body_of(page: Column) -> Column:
+    """The markup between the first '<text ...>' and the next '</text>', or null."""
+    return F.get(F.regexp_extract_all(page, F.lit(r"(?s)\A(?>.*?<text)(?>.*?>)(.*?)</text>"), 1), 0)
+
+
+def redirect_target(page: Column) -> Column:
+    """Where a page redirects to, or null: its markup starts with '#REDIRECT' and a kept link."""
+    raw = F.regexp_extract(body_of(page), r"\A[ \t]*#(?i:redirect)[ \t]*\[\[(.+?)\]\]", 1)
+    return F.when((raw != "") & is_kept_link(raw), F.nullif(link_target(raw), F.lit("")))
+
+
+def search_words(markup: Column) -> Column:
+    """Runs of letters and decimal digits, in lower case."""
+    return F.transform(F.regexp_extract_all(markup, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)

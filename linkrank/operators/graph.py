@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions import text
 from linkrank.operators import parse
+from linkrank.operators.components import components
 from linkrank.operators.rank import edges_of, node_titles
 from linkrank.sources.storage import materialize
 
@@ -88,6 +89,20 @@ def reciprocal_links(pages: DataFrame) -> DataFrame:
             .select("corpus", "page_a", "page_b"))
 
 
+def connected_components(pages: DataFrame) -> DataFrame:
+    """(corpus, node, component, size): nodes joined by links in either direction.
+
+    component is the smallest title among them. Every page is linked to itself
+    first, so one that nobody links to is a component of its own.
+    """
+    node = lambda title: F.struct("corpus", F.col(title).alias("title"))
+    links = pages.select("corpus", "title", F.explode(F.array_append("links", F.col("title"))).alias("target"))
+    found = materialize(components(links.select(node("title").alias("a"), node("target").alias("b")))
+                        .select("node.corpus", F.col("node.title").alias("node"), F.col("component.title").alias("component")))
+    sizes = found.groupBy("corpus", "component").agg(F.count("*").alias("size"))
+    return found.join(sizes, ["corpus", "component"]).select("corpus", "node", "component", "size")
+
+
 def duplicate_titles(dump: DataFrame) -> DataFrame:
     """(corpus, title, lines, distinct_pages, distinct_link_sets) for article
     titles held by two or more lines."""

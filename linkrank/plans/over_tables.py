@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, walks
+from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, redirects, search, walks
 from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import is_folder, materialize, scratch_path
@@ -181,6 +181,27 @@ def pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)
 
 
+def rank_with_redirects(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks after one update with redirects resolved, and how many other names lead to each node."""
+    return redirects.rank_with_redirects(_dump(spark, folder), DEFAULT_ITERATIONS)
+
+
+def search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """For every word, the ten highest-ranked articles that hold it."""
+    dump = _dump(spark, folder)
+    return search.search_index(dump, rank.pagerank(parse.pages_of(dump), DEFAULT_ITERATIONS))
+
+
+def anchor_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Which titles each link label leads to, and from how many pages."""
+    return search.anchor_dictionary(_dump(spark, folder))
+
+
+def connected_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Islands of each wiki: every node with the smallest title it is joined to, and their number."""
+    return graph.connected_components(_pages(spark, folder))
+
+
 def pagerank_until_converged(spark: SparkSession, folder: str) -> DataFrame:
     """Every node's rank once its corpus stops moving by more than 1e-4 (at most 100 updates)."""
     return analysis.pagerank_until_converged(_pages(spark, folder))
