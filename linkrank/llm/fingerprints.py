@@ -24,9 +24,9 @@ def anchors(text: Column) -> Column:
     """The text's anchors in order, as 32-bit hashes.
 
     A text of fewer than ANCHOR_WORDS words has one anchor, the hash of all its
-    words; a null, empty or blank text has none. A longer text without any
-    closed run cannot occur: the smallest inner run of the text lies at an edge
-    of some anchor.
+    words; a null, empty or blank text has none. In a text only a few words
+    longer, the smallest inner run may lie at no edge of any run; a text without
+    an anchor for that reason gets the hash of all its words, too.
     """
     def chosen(pairs: Column) -> Column:
         # Anchors start at every word that leaves room for a whole one.
@@ -37,8 +37,9 @@ def anchors(text: Column) -> Column:
 
     def of_words(tokens: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), F.size(tokens) - 1), lambda i: F.hash(tokens[i - 1], tokens[i]))
-        return (F.when(F.size(tokens) >= ANCHOR_WORDS, let(pairs, chosen))
-                .when(F.size(tokens) > 0, F.array(F.hash(tokens)))
+        whole = F.array(F.hash(tokens))
+        return (F.when(F.size(tokens) >= ANCHOR_WORDS, let(let(pairs, chosen), lambda found: F.when(F.size(found) > 0, found).otherwise(whole)))
+                .when(F.size(tokens) > 0, whole)
                 .otherwise(F.array().cast("array<int>")))
 
     return let(words(text), of_words)
