@@ -35,6 +35,10 @@ PATTERNS = (ASSIGN, ACCESS, HEX)
 # Candidates for the character models: long strings without spaces.
 RANDOM = Pattern("random", r"[A-Za-z0-9+/_=-]{20,}", 0, 20)
 
+# Names whose parts are words, years or other short numbers, or dates.
+_PART = "(?:[A-Za-z]?[a-z]{2,}|[A-Z]{2,}|[0-9]{1,4}|(?:19|20)[0-9]{6})"
+NAME = f"(?<![A-Za-z0-9+/_=-]){_PART}(?:[_/=-]{_PART})+(?![A-Za-z0-9+/_=-])"
+
 # The models' alphabet; any other character is one further symbol.
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SYMBOLS = len(ALPHABET) + 1
@@ -150,11 +154,29 @@ def fit_models(samples: DataFrame) -> CharacterModels:
     return CharacterModels(tuple(r - o for r, o in zip(logs[True], logs[False])))
 
 
+def _named(a: Column, b: Column) -> Column:
+    """Two words as one name, in a style, with a date or number, that depends on the words."""
+    pick = F.pmod(F.hash(a, b), F.lit(1 << 20))
+    day = F.date_add(F.lit("1990-01-01").cast("date"), (pick % 16000).cast("int"))
+    number = (F.pmod(F.hash(b, a), F.lit(1000))).cast("string")
+    dated = lambda separator, form: F.concat_ws(separator, a, F.date_format(day, form), b)
+    low, high = F.lower(a), F.upper(a)
+    styles = [
+        F.concat_ws("_", a, b), F.concat_ws("_", low, F.lower(b)), F.concat_ws("_", high, F.upper(b)), F.concat_ws("-", low, F.lower(b)),
+        F.concat_ws("/", low, F.lower(b)), F.concat(low, F.initcap(b)), F.concat(F.initcap(a), F.initcap(b)), F.concat_ws("=", low, F.lower(b)),
+        dated("_", "yyyyMMdd"), dated("-", "yyyy-MM-dd"), dated("/", "yyyy/MM/dd"), dated("_", "yyyy_MM_dd"),
+        F.concat_ws("_", low, number, F.lower(b)), F.concat_ws("-", low, F.concat(F.lower(b), number)), F.concat_ws("_", high, F.concat(F.upper(b), number)),
+        F.concat(low, F.lit("="), number)]
+    return F.get(F.array(*styles), (F.pmod(F.xxhash64(a, b), F.lit(len(styles)))).cast("int"))
+
+
 def labelled_strings(docs: DataFrame, secret_docs: int = 50_000, plain_docs: int = 500) -> DataFrame:
     """Labelled samples from a corpus: credential values, and ordinary identifiers.
 
-    The values of the three credential patterns are random strings. Words of six
-    letters or more, joined in pairs as identifiers are, are ordinary. Secrets
+    The values of the three credential patterns are random strings, and so are
+    digests of the texts in base64, as credentials alone are mostly hexadecimal. Ordinary are
+    the names found in the texts whose parts are words, numbers or dates, and
+    neighbouring words joined as constants, paths, dated files and the like are. Secrets
     are rare and words are not, so about ``secret_docs`` documents are read for
     the former and ``plain_docs`` for the latter, chosen by a hash of their text.
     """
@@ -165,10 +187,12 @@ def labelled_strings(docs: DataFrame, secret_docs: int = 50_000, plain_docs: int
         return docs.where(text.isNotNull() & (F.pmod(F.xxhash64(text), F.lit(1 << 20)) <= int(min(1.0, size / total) * (1 << 20))))
 
     random = F.concat(_matches(text, ASSIGN, 2), _matches(text, ACCESS), _matches(text, HEX))
-    plain = F.filter(words(text), lambda w: w.rlike("^[A-Za-z]{6,}$"))
-    joined = let(plain, lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), lambda a, b: F.concat_ws("_", a, b)))
+    plain = F.filter(words(text), lambda w: w.rlike("^[A-Za-z]{3,}$"))
+    joined = let(plain, lambda w: F.zip_with(w, F.slice(w, 2, F.size(w)), _named))
+    ordinary = F.concat(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(NAME), F.lit(0)), F.filter(joined, lambda n: n.isNotNull()))
     return (sample(secret_docs).select(F.lit(True).alias("is_random"), F.explode(random).alias("value")).where(F.char_length("value") >= 16)
-            .unionAll(sample(plain_docs).select(F.lit(False).alias("is_random"), F.explode(joined).alias("value"))))
+            .unionAll(sample(secret_docs).select(F.lit(True), F.translate(F.base64(F.unhex(F.sha2(text, 512))), "\r\n=", "")))
+            .unionAll(sample(plain_docs).select(F.lit(False).alias("is_random"), F.explode(ordinary).alias("value"))))
 
 
 def scan_secrets(docs: DataFrame, models: CharacterModels) -> DataFrame:
