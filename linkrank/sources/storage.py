@@ -46,6 +46,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def write_out(df: DataFrame, label: str) -> DataFrame:
+    """Write a DataFrame as Parquet to the shared checkpoint folder and read it back.
+
+    Unlike ``materialize`` this forgets how the rows were partitioned. A join
+    with the result shuffles both sides, so adaptive execution can split a key
+    that holds a large share of the other side's rows, or broadcast this one.
+    """
+    path = scratch_path(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame) -> DataFrame:
     """Write a table that is expected to be small and mark it for broadcast if it
     has at most ``BROADCAST_ROWS`` rows; joins with a larger one shuffle."""
