@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.llm import fingerprints, language, mixing, near_duplicates, packing, quality, secrets, tokens
+from linkrank.llm import divergence, fingerprints, language, mixing, near_duplicates, packing, quality, secrets, simhash, tokens, vector_codes
+from linkrank.sources.storage import write_out
 from linkrank.sources.tables import table_path
 
 
@@ -83,3 +86,21 @@ def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shingle count and the smallest document it is linked to, directly or not."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def group_by_simhash(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash and the smallest document it is linked to, directly or not."""
+    return simhash.simhash_duplicates(documents(spark, folder))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set every source apart, and its distance to the other sources of its language."""
+    return divergence.audit_sources(documents(spark, folder))
+
+
+def compress_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, codebooks = vector_codes.compress(spark.read.parquet(table_path(folder, "embeddings")))
+    totals = write_out(vector_codes.label_errors(coded), "label-errors").withColumnRenamed("label", "of_label")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(hashlib.sha256(codebooks.as_text().encode()).hexdigest()).alias("codebooks_sha256"))
