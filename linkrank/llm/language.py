@@ -19,17 +19,24 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.memory import keep_only
+
 UNKNOWN = "und"
-# Words are runs of letters; longer ones are scored in parts of this length.
+# Words are runs of letters.
 LETTERS = re.compile(r"[^\W\d_]+")
-LONGEST_WORD = 32
-LONGEST_PIECE = 10
+# Letters after which the sums over a word's start are scaled up, before they become too small for a float.
+RESCALE = 16
+# The models learn from words of up to this many letters; words of any length are scored.
+LONGEST_LEARNED = 32
 # Labelled documents the models are fitted on, and rounds of fitting.
 SAMPLE_DOCS = 4000
 ROUNDS = 2
 SMOOTHING = 0.1
-# Words whose scores a Python worker keeps; beyond them it starts afresh.
-MEMO_WORDS = 300_000
+# Bytes of scored words that a Python worker keeps, and what one takes up besides its letters, about.
+MEMO_BYTES = 100_000_000
+ENTRY_BYTES = 300
+# Letters of words scored in one go.
+GROUP_LETTERS = 50_000
 # Texts whose new words are scored together.
 TOGETHER = 1000
 
@@ -38,7 +45,7 @@ def letter_pieces(vocabulary: str) -> list[str]:
     """The pieces of a tokenizer file that are made of letters, without word-end marks."""
     names = {name.removesuffix("</w>") for name in json.loads(vocabulary)["model"]["vocab"]}
     decoded = {_from_byte_letters(name) for name in names}
-    return sorted(p for p in decoded if p and len(p) <= LONGEST_PIECE and LETTERS.fullmatch(p))
+    return sorted(p for p in decoded if LETTERS.fullmatch(p))
 
 
 def _byte_letters() -> dict[str, int]:
@@ -58,13 +65,22 @@ def _from_byte_letters(name: str) -> str:
 
 
 def words_of(text: str | None) -> Counter:
-    """Lower-case words of a text with their frequencies, long ones in parts."""
-    found = Counter(LETTERS.findall((text or "").lower()))
-    for word in [w for w in found if len(w) > LONGEST_WORD]:
-        n = found.pop(word)
-        for at in range(0, len(word), LONGEST_WORD):
-            found[word[at:at + LONGEST_WORD]] += n
-    return found
+    """Lower-case words of a text with their frequencies."""
+    return Counter(LETTERS.findall((text or "").lower()))
+
+
+def _start_hashes(group: list[str]) -> np.ndarray:
+    """64-bit hashes of every start of words of equal length: one row per word, from the empty start on."""
+    size = len(group[0])
+    letters = np.array(group, f"U{size}").view(np.uint32).reshape(len(group), size).astype(np.uint64)
+    hashes = np.zeros((len(group), size + 1), np.uint64)
+    for at in range(size):
+        hashes[:, at + 1] = hashes[:, at] * _BASE + letters[:, at]
+    return hashes
+
+
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_TABLE_BITS = np.uint64(44)
 
 
 @dataclass
@@ -77,63 +93,92 @@ class PieceModels:
     languages: list[str]
     pieces: list[str]
     probabilities: np.ndarray
-    index: dict[str, int] = field(init=False, repr=False)
     scores: dict[str, tuple[float, ...]] = field(default_factory=dict, repr=False)
 
     def __post_init__(self) -> None:
-        self.index = {piece: i for i, piece in enumerate(self.pieces, 1)}
+        self.held = 0
+        rows, hashes = [], []
+        self.lengths = sorted({len(piece) for piece in self.pieces})
+        where = {piece: row for row, piece in enumerate(self.pieces, 1)}
+        for group in by_length(self.pieces):
+            rows += [where[piece] for piece in group]
+            hashes.append(_start_hashes(group)[:, -1])
+        hashes = np.concatenate([*hashes, np.zeros(0, np.uint64)])
+        order = np.argsort(hashes)
+        self.hashes, self.rows = hashes[order], np.array(rows, np.int64)[order]
+        # Most stretches of a word are no piece; this table tells without a search.
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[hashes * _BASE >> _TABLE_BITS] = True
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"scores": {}}
-
-    def _rows(self, group: list[str], at: int, length: int) -> np.ndarray | None:
-        """The table row of each word's piece at a place; -1 where it is no piece."""
-        found = [self.index.get(word[at:at + length], -1) for word in group]
-        rows = np.array(found)
-        if length == 1:
-            return np.where(rows < 0, 0, rows)
-        return rows if rows.max() >= 0 else None
-
-    def lattice(self, group: list[str]) -> tuple[np.ndarray, list[tuple[int, int, np.ndarray]]]:
-        """Forward sums of words of equal length, and the pieces (end, length, rows) they run over."""
+        return self.__dict__ | {"scores": {}, "held": 0}
+
+    def _pieces(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The table row of every word's piece of a length at each place; -1 where it is no piece."""
+        hashes = starts[:, length:] - starts[:, :-length] * np.uint64(pow(int(_BASE), length, 1 << 64))
+        found = np.full(hashes.shape, -1)
+        likely = np.nonzero(self.maybe[hashes * _BASE >> _TABLE_BITS])
+        wanted = hashes[likely]
+        at = np.minimum(np.searchsorted(self.hashes, wanted), len(self.hashes) - 1)
+        found[likely] = np.where(self.hashes[at] == wanted, self.rows[at], -1)
+        return found
+
+    def lattice(self, group: list[str], table: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple]]:
+        """Sums over all segmentations of words of equal length, by their starts.
+
+        Also returns the logarithm of what the sums were scaled by, and the
+        pieces they run over: (end, length, words, table rows).
+        """
         size = len(group[0])
-        table = np.vstack([self.probabilities, np.zeros(len(self.languages))])
-        forward = np.zeros((size + 1, len(group), len(self.languages)))
+        starts = _start_hashes(group)
+        found = {length: self._pieces(starts, length) for length in self.lengths if length <= size}
+        # A single letter outside the vocabulary is a piece too.
+        found[1] = np.maximum(found[1], 0) if 1 in found else np.zeros((len(group), size), np.int64)
+        somewhere = {length: (rows >= 0).any(axis=0).tolist() for length, rows in found.items()}
+        forward = np.zeros((size + 1, len(group), table.shape[1]))
         forward[0] = 1
+        scale = np.zeros(forward.shape[1:])
         steps = []
         for end in range(1, size + 1):
-            for length in range(1, min(end, LONGEST_PIECE) + 1):
-                rows = self._rows(group, end - length, length)
-                if rows is not None:
-                    forward[end] += forward[end - length] * table[rows]
-                    steps.append((end, length, rows))
-        return forward, steps
+            for length in (length for length in found if length <= end and somewhere[length][end - length]):
+                rows = found[length][:, end - length]
+                words = np.flatnonzero(rows >= 0)
+                rows = rows[words]
+                forward[end, words] += forward[end - length, words] * table[rows]
+                steps.append((end, length, words, rows))
+            if end % RESCALE == 0 and size > LONGEST_LEARNED:
+                peak = forward[end].copy()
+                forward[max(0, end + 1 - max(found)):end + 1] /= peak
+                scale += np.log(peak)
+        return forward, scale, steps
 
     def score(self, words: list[str]) -> None:
         """Keep the log-probability of each word in each language."""
         for group in by_length(words):
-            self.scores.update(zip(group, map(tuple, np.log(self.lattice(group)[0][-1]).tolist())))
+            forward, scale, _ = self.lattice(group, self.probabilities)
+            self.scores.update(zip(group, map(tuple, (np.log(forward[-1]) + scale).tolist())))
+        self.held += sum(map(len, words)) + ENTRY_BYTES * len(words)
 
     def expected(self, counted: list[tuple[str, float]], language: int) -> np.ndarray:
         """Expected uses of every piece by one language's words, given the present probabilities."""
         weights, uses = dict(counted), np.zeros(len(self.pieces) + 1)
-        table = np.append(self.probabilities[:, language], 0)
-        for group in by_length(list(weights)):
-            forward, steps = self.lattice(group)
-            forward = forward[:, :, language]
+        table = self.probabilities[:, language:language + 1]
+        for group in by_length([word for word in weights if len(word) <= LONGEST_LEARNED]):
+            forward, _, steps = self.lattice(group, table)
             backward = np.zeros_like(forward)
-            backward[-1] = np.array([weights[w] for w in group]) / forward[-1]
-            for end, length, rows in reversed(steps):
-                flow = backward[end] * table[rows]
-                used = rows >= 0
-                np.add.at(uses, rows[used], (flow * forward[end - length])[used])
-                backward[end - length] += flow
+            backward[-1, :, 0] = np.array([weights[w] for w in group]) / forward[-1, :, 0]
+            for end, length, words, rows in reversed(steps):
+                flow = backward[end, words] * table[rows]
+                np.add.at(uses, rows, (flow * forward[end - length, words])[:, 0])
+                backward[end - length, words] += flow
         return uses
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Each text's likeliest language and its posterior under even priors."""
-        if len(self.scores) > MEMO_WORDS:
+        if self.held > MEMO_BYTES or not self.scores:
             self.scores.clear()
+            self.held = 0
+        keep_only(self.scores)
         counted = [words_of(text) for text in texts]
         if self.languages:
             # New words of all the texts are scored together: few large matrices, not many small ones.
@@ -148,11 +193,12 @@ class PieceModels:
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def by_length(words: list[str], most: int = 5000) -> Iterator[list[str]]:
+def by_length(words: list[str]) -> Iterator[list[str]]:
     groups = defaultdict(list)
     for word in words:
         groups[len(word)].append(word)
-    for group in groups.values():
+    for length, group in groups.items():
+        most = max(1, GROUP_LETTERS // length)
         for at in range(0, len(group), most):
             yield group[at:at + most]
 

@@ -20,8 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words a Python worker keeps encoded; beyond them it starts afresh.
-MEMO_WORDS = 1_000_000
+from linkrank.llm.memory import keep_only
+
+# Bytes of encoded words that a Python worker keeps; beyond them it starts afresh.
+MEMO_BYTES = 200_000_000
+# What a word takes up besides its own bytes and ids, about.
+ENTRY_BYTES = 200
 ID_BYTES = 4
 SEPARATOR = "\0"
 TOGETHER = 500
@@ -45,7 +49,8 @@ def _parts(word: bytes) -> tuple[bytes, ...]:
         return (word,)
     word = word.lower() if word.isascii() else word
     stem = word.rstrip(PUNCTUATION)
-    if stem and len(stem) < len(word) and stem.decode()[-1].isalpha():
+    # In lower case a letter can end in a mark that joins the punctuation, such as the dot of a Turkish capital I.
+    if stem and len(stem) < len(word) and stem.decode().lower()[-1].isalpha():
         return stem, word[len(stem):]
     return (word,)
 
@@ -62,6 +67,7 @@ class WordEncoder:
         tokenizer.no_truncation()
         self.tokenize = tokenizer.encode_batch_fast
         self.known: dict[bytes, bytes] = {}
+        self.held = 0
         # The id of a lone NUL character, if it is one piece: nothing else has that id.
         ids = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.separator = ids[0] if len(ids) == 1 else None
@@ -86,12 +92,15 @@ class WordEncoder:
     def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """A mapping that holds every given word's ids."""
         known = self.known
-        if len(known) > MEMO_WORDS:
+        if self.held > MEMO_BYTES or not known:
             known.clear()
+            self.held = 0
         parts = {word: _parts(word) for word in words if word not in known}
         fresh = list({part for found in parts.values() for part in found if part not in known})
         known.update(zip(fresh, self._encode(fresh)))
         known.update((word, b"".join(map(known.__getitem__, found))) for word, found in parts.items())
+        for words in (fresh, parts):
+            self.held += sum(map(len, words)) + sum(len(known[word]) for word in words) + ENTRY_BYTES * len(words)
         return known
 
     def ids(self, text: str | None) -> bytes:
@@ -110,10 +119,14 @@ class WordEncoder:
         return len(raw), sum(len(known[word]) // ID_BYTES * n for word, n in frequencies.items())
 
 
-@lru_cache(maxsize=2)
+_encoder = lru_cache(maxsize=2)(WordEncoder)
+
+
 def word_encoder(vocabulary: str) -> WordEncoder:
     """The encoder a Python worker keeps from task to task. Ask for it once per task."""
-    return WordEncoder(vocabulary)
+    encoder = _encoder(vocabulary)
+    keep_only(encoder.known)
+    return encoder
 
 
 def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
