@@ -1,7 +1,8 @@
 """A training-corpus pipeline: from raw documents to packed token sequences.
 
 Each stage works on everything its predecessor kept. All but the last return
-the columns of the documents table; the last returns the packed pieces.
+the columns of the documents table; the last returns the packed pieces. An
+empty table passes through every stage and gives no pieces.
 """
 
 from __future__ import annotations
@@ -11,32 +12,43 @@ from pyspark.sql import functions as F
 
 from linkrank.llm import language, mixing, near_duplicates, packing, secrets, tokens
 from linkrank.llm.queries import documents
-from linkrank.sources.storage import scratch_path
+from linkrank.sources.storage import scratch_path, write_out
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: no letters, or no language ahead of the others."""
+    """Drop documents whose language cannot be told: no letters, or no language ahead of the others.
+
+    A null or empty text goes. Repeated rows stay or go together.
+    """
     return language.keep_identified(docs, language.fit(docs, tokens.read_vocabulary()))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates."""
-    repeated = near_duplicates.near_duplicates(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest doc_id of each group of near duplicates.
+
+    A null or empty text is nobody's duplicate and stays. Of repeated rows with
+    one doc_id, one stays.
+    """
+    found = near_duplicates.near_duplicates(docs)
+    firsts = docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Only rows that are repeated are compared, so the other texts are not shuffled.
+    repeated = write_out(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
+    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(
+        firsts.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts by the name of their kind."""
+    """Replace secrets in the texts by the name of their kind. Null texts stay null, and no row goes."""
     return secrets.redact_secrets(docs, secrets.fit_models(secrets.labelled_strings(docs)))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources and thin large ones, in random order."""
+    """Repeat small sources and thin large ones, in random order. A null source is a source of its own."""
     return mixing.mix(docs, mixing.tempered_weights(docs)).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, packed into full training sequences."""
+    """Token ids of every document, packed into full training sequences. A null text is the end id alone."""
     return packing.pack(docs, tokens.read_vocabulary())
 
 
