@@ -14,6 +14,9 @@ from linkrank.llm import language, mixing, near_duplicates, packing, secrets, to
 from linkrank.llm.queries import documents
 from linkrank.sources.storage import scratch_path, write_out
 
+# Executors already hold what earlier stages left in their JVM, so packing remembers fewer words than it would alone.
+PACKING_MEMO_BYTES = 40_000_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: no letters, or no language ahead of the others.
@@ -49,7 +52,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed into full training sequences. A null text is the end id alone."""
-    return packing.pack(docs, tokens.read_vocabulary())
+    return packing.pack(docs, tokens.read_vocabulary(), memo_bytes=PACKING_MEMO_BYTES)
 
 
 STAGES = [

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.memory import keep_only
+from linkrank.llm.memory import WordMemory, keep_only
 
 UNKNOWN = "und"
 # Words are runs of letters.
@@ -32,9 +32,8 @@ LONGEST_LEARNED = 32
 SAMPLE_DOCS = 4000
 ROUNDS = 2
 SMOOTHING = 0.1
-# Bytes of scored words that a Python worker keeps, and what one takes up besides its letters, about.
-MEMO_BYTES = 100_000_000
-ENTRY_BYTES = 300
+# Bytes of scored words that a Python worker keeps, in each of two generations.
+MEMO_BYTES = 40_000_000
 # Letters of words scored in one go.
 GROUP_LETTERS = 50_000
 # Texts whose new words are scored together.
@@ -93,10 +92,9 @@ class PieceModels:
     languages: list[str]
     pieces: list[str]
     probabilities: np.ndarray
-    scores: dict[str, tuple[float, ...]] = field(default_factory=dict, repr=False)
+    memory: WordMemory = field(default_factory=lambda: WordMemory(MEMO_BYTES), init=False, repr=False)
 
     def __post_init__(self) -> None:
-        self.held = 0
         rows, hashes = [], []
         self.lengths = sorted({len(piece) for piece in self.pieces})
         where = {piece: row for row, piece in enumerate(self.pieces, 1)}
@@ -111,7 +109,7 @@ class PieceModels:
         self.maybe[hashes * _BASE >> _TABLE_BITS] = True
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"scores": {}, "held": 0}
+        return self.__dict__ | {"memory": WordMemory(MEMO_BYTES)}
 
     def _pieces(self, starts: np.ndarray, length: int) -> np.ndarray:
         """The table row of every word's piece of a length at each place; -1 where it is no piece."""
@@ -156,8 +154,7 @@ class PieceModels:
         """Keep the log-probability of each word in each language."""
         for group in by_length(words):
             forward, scale, _ = self.lattice(group, self.probabilities)
-            self.scores.update(zip(group, map(tuple, (np.log(forward[-1]) + scale).tolist())))
-        self.held += sum(map(len, words)) + ENTRY_BYTES * len(words)
+            self.memory.add(dict(zip(group, map(tuple, (np.log(forward[-1]) + scale).tolist()))))
 
     def expected(self, counted: list[tuple[str, float]], language: int) -> np.ndarray:
         """Expected uses of every piece by one language's words, given the present probabilities."""
@@ -175,20 +172,18 @@ class PieceModels:
 
     def predict(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Each text's likeliest language and its posterior under even priors."""
-        if self.held > MEMO_BYTES or not self.scores:
-            self.scores.clear()
-            self.held = 0
-        keep_only(self.scores)
+        keep_only(self, self.memory.forget)
+        self.memory.start()
         counted = [words_of(text) for text in texts]
         if self.languages:
             # New words of all the texts are scored together: few large matrices, not many small ones.
-            self.score(list({word for words in counted for word in words if word not in self.scores}))
+            self.score(self.memory.recall({word for words in counted for word in words}))
         return [self._likeliest(words) for words in counted]
 
     def _likeliest(self, frequencies: Counter) -> tuple[str, float]:
         if not self.languages or not any(c.isalpha() for word in frequencies for c in word):
             return UNKNOWN, 0.0
-        total = np.fromiter(frequencies.values(), float) @ np.array(list(map(self.scores.__getitem__, frequencies)))
+        total = np.fromiter(frequencies.values(), float) @ np.array(list(map(self.memory.known.__getitem__, frequencies)))
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
@@ -253,8 +248,12 @@ def fit(labelled: DataFrame, vocabulary: str, sample_docs: int = SAMPLE_DOCS) ->
     return models
 
 
-def predict_in_parts(models: PieceModels, texts: pa.Array) -> list[tuple[str, float]]:
-    return [found for at in range(0, len(texts), TOGETHER) for found in models.predict(texts.slice(at, TOGETHER).to_pylist())]
+def predicted(models: PieceModels, batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[tuple[str, float]]]]:
+    """Parts of the batches with the language and score of every row's text."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, TOGETHER):
+            part = batch.slice(at, TOGETHER)
+            yield part, models.predict(part.column(column).to_pylist())
 
 
 def identify(docs: DataFrame, models: PieceModels) -> DataFrame:
@@ -266,8 +265,7 @@ def identify(docs: DataFrame, models: PieceModels) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(models)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = predict_in_parts(shared.value, batch.column(1))
+        for batch, found in predicted(shared.value, batches, 1):
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([lang for lang, _ in found], pa.string()),
                  pa.array([score for _, score in found], pa.float64())], names=["doc_id", "lang_pred", "score"])
@@ -288,8 +286,7 @@ def keep_identified(docs: DataFrame, models: PieceModels, least: float = 0.5) ->
     at = docs.columns.index("text")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = predict_in_parts(shared.value, batch.column(at))
+        for batch, found in predicted(shared.value, batches, at):
             yield batch.filter(pa.array([lang != UNKNOWN and score >= least for lang, score in found], pa.bool_()))
 
     return docs.mapInArrow(judge, docs.schema)

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.tokens import ID_BYTES, word_encoder
+from linkrank.llm.tokens import MEMO_BYTES, ID_BYTES, word_encoder
 
 CAPACITY = 4096
 END_ID = 2
@@ -140,7 +140,8 @@ def sequences(pieces: Iterator[Piece], capacity: int = CAPACITY, waiting: int =
         yield pool.fill(1 << (pool.tokens.bit_length() - 1))
 
 
-def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int = END_ID,
+         memo_bytes: int = MEMO_BYTES) -> DataFrame:
     """Tokenise every whole text, end it with ``end_id`` and pack all of them.
 
     ``docs`` needs doc_id and text; other columns are ignored. Returns one row
@@ -150,11 +151,12 @@ def pack(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY, end_id: int
     sequence has ``capacity`` ids or a power of two of them. Each task packs its
     own partition, so nothing is shuffled and a lost task is simply run again.
     A null or empty text is the end id alone; repeated rows are packed again.
+    A Python worker keeps up to about twice ``memo_bytes`` of encoded words.
     """
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[Piece]:
-        encoder = word_encoder(vocabulary)
+        encoder = word_encoder(vocabulary, memo_bytes)
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = encoder.ids(text.as_py()) + end

@@ -20,12 +20,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkrank.llm.memory import keep_only
+from linkrank.llm.memory import WordMemory, keep_only
 
-# Bytes of encoded words that a Python worker keeps; beyond them it starts afresh.
+# Bytes of encoded words that a Python worker keeps, in each of two generations.
 MEMO_BYTES = 200_000_000
-# What a word takes up besides its own bytes and ids, about.
-ENTRY_BYTES = 200
 ID_BYTES = 4
 SEPARATOR = "\0"
 TOGETHER = 500
@@ -66,8 +64,7 @@ class WordEncoder:
         tokenizer.no_padding()
         tokenizer.no_truncation()
         self.tokenize = tokenizer.encode_batch_fast
-        self.known: dict[bytes, bytes] = {}
-        self.held = 0
+        self.memory = WordMemory(MEMO_BYTES)
         # The id of a lone NUL character, if it is one piece: nothing else has that id.
         ids = tokenizer.encode(SEPARATOR, add_special_tokens=False).ids
         self.separator = ids[0] if len(ids) == 1 else None
@@ -91,22 +88,18 @@ class WordEncoder:
 
     def learn(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """A mapping that holds every given word's ids."""
-        known = self.known
-        if self.held > MEMO_BYTES or not known:
-            known.clear()
-            self.held = 0
-        parts = {word: _parts(word) for word in words if word not in known}
-        fresh = list({part for found in parts.values() for part in found if part not in known})
-        known.update(zip(fresh, self._encode(fresh)))
-        known.update((word, b"".join(map(known.__getitem__, found))) for word, found in parts.items())
-        for words in (fresh, parts):
-            self.held += sum(map(len, words)) + sum(len(known[word]) for word in words) + ENTRY_BYTES * len(words)
+        self.memory.start()
+        parts = {word: _parts(word) for word in self.memory.recall(words)}
+        fresh = self.memory.recall({part for found in parts.values() for part in found})
+        self.memory.add(dict(zip(fresh, self._encode(fresh))))
+        known = self.memory.known
+        self.memory.add({word: b"".join(map(known.__getitem__, found)) for word, found in parts.items() if word not in known})
         return known
 
     def ids(self, text: str | None) -> bytes:
         """A whole text's ids; none for a null text."""
         words = (text or "").encode().split()
-        ids = list(map(self.known.get, words))
+        ids = list(map(self.memory.known.get, words))
         if None in ids:
             ids = map(self.learn(set(words)).__getitem__, words)
         return b"".join(ids)
@@ -122,10 +115,11 @@ class WordEncoder:
 _encoder = lru_cache(maxsize=2)(WordEncoder)
 
 
-def word_encoder(vocabulary: str) -> WordEncoder:
+def word_encoder(vocabulary: str, memo_bytes: int = MEMO_BYTES) -> WordEncoder:
     """The encoder a Python worker keeps from task to task. Ask for it once per task."""
     encoder = _encoder(vocabulary)
-    keep_only(encoder.known)
+    encoder.memory.limit = memo_bytes
+    keep_only(encoder, _encoder.cache_clear)
     return encoder
 
 
