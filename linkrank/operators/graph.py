@@ -14,7 +14,7 @@ from linkrank.functions import text
 from linkrank.operators import parse
 from linkrank.operators.components import components
 from linkrank.operators.rank import edges_of, node_titles
-from linkrank.sources.storage import materialize
+from linkrank.sources.storage import materialize, write_out
 
 
 def edge_list(pages: DataFrame) -> DataFrame:
@@ -99,7 +99,8 @@ def connected_components(pages: DataFrame) -> DataFrame:
     links = pages.select("corpus", "title", F.explode(F.array_append("links", F.col("title"))).alias("target"))
     found = materialize(components(links.select(node("title").alias("a"), node("target").alias("b")))
                         .select("node.corpus", F.col("node.title").alias("node"), F.col("component.title").alias("component")))
-    sizes = found.groupBy("corpus", "component").agg(F.count("*").alias("size"))
+    # Most nodes of a wiki share one component; written out first, the sizes let its rows be split over tasks.
+    sizes = write_out(found.groupBy("corpus", "component").agg(F.count("*").alias("size")), "component-sizes")
     return found.join(sizes, ["corpus", "component"]).select("corpus", "node", "component", "size")
 
 

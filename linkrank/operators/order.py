@@ -75,13 +75,17 @@ def sort_ranks(keyed: DataFrame, keys=("corpus",)) -> DataFrame:
 def top_k(keyed: DataFrame, k: int = 10, keys=("corpus",), extra=()) -> DataFrame:
     """keys + (position, title, rank_key, extra...): the k highest nodes per group.
 
-    Ties at the k-th place are broken by title. k = 0 gives no rows. Rows are
-    numbered from a global range sort, so no group is sorted in a single task,
-    whatever k is.
+    Ties at the k-th place are broken by title. k = 0 gives no rows. Each group is
+    dealt into parts, and only the k highest of each part are numbered, so few
+    rows are sorted for a small k and no group is sorted in one task for a large one.
     """
     if k < 0:
         raise ValueError("k must be at least 0")
-    numbered = number_rows(keyed.select(*keys, "title", "rank_key", *extra), list(keys), report_order())
+    parts = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    part = Window.partitionBy(*keys, "_part").orderBy(*report_order())
+    highest = (keyed.select(*keys, "title", "rank_key", *extra, F.pmod(F.xxhash64("title"), F.lit(parts)).alias("_part"))
+               .withColumn("_place", F.row_number().over(part)).where(F.col("_place") <= k).drop("_part", "_place"))
+    numbered = number_rows(highest, list(keys), report_order())
     return (numbered.where(F.col("position") <= k)
             .select(*keys, "position", "title", "rank_key", *extra))
 

@@ -13,16 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, redirects, search, walks
+from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, redirects, related, search, updates, walks
 from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
-from linkrank.sources.storage import is_folder, materialize, scratch_path
+from linkrank.sources.storage import is_folder, materialize, scratch_path, write_out
 from linkrank.sources.tables import read_table, table_path
 from linkrank.streaming import feed
 
 # Iterations used where a job requires a count and the caller gives none:
 # one, the usual default run.
 DEFAULT_ITERATIONS = 1
+# Further iterations of a run that continues from saved ranks.
+FURTHER_ITERATIONS = 3
 
 
 def _dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,9 +306,9 @@ def rank_state_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rank_iterations(spark: SparkSession, folder: str) -> DataFrame:
-    """A saved state continued by one more update and saved again."""
+    """A saved state continued by three more updates and saved again."""
     return jobs.rank_iterations(spark, table_path(folder, "rank_state"),
-                                scratch_path(spark, "state"), DEFAULT_ITERATIONS)
+                                scratch_path(spark, "state"), FURTHER_ITERATIONS)
 
 
 # Adjacency text.
@@ -344,12 +346,19 @@ def rank_report_diff(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resume_from_adjacency(spark: SparkSession, folder: str) -> DataFrame:
-    """A stopped run continued from its adjacency text by one update, saved as a typed state."""
+    """A stopped run continued from its adjacency text by three updates, saved as a typed state."""
     return jobs.resume_from_adjacency(read_table(spark, folder, "adjacency_lines"),
-                                      DEFAULT_ITERATIONS, scratch_path(spark, "state"),
+                                      FURTHER_ITERATIONS, scratch_path(spark, "state"),
                                       scratch_path(spark, "quarantine"))
 
 
+# Articles by the company they keep.
+
+def related_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every article, the ten others that pages most often link to together with it."""
+    return related.related_pages(_shared_pages(spark, folder))
+
+
 # Entry jobs.
 
 def rank_dump(spark: SparkSession, folder: str) -> DataFrame:
@@ -449,6 +458,14 @@ def stream_rank_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _refreshed_ranks(spark, folder)
 
 
+def update_ranks(spark: SparkSession, folder: str) -> DataFrame:
+    """Converged ranks of the dump, saved, then brought up to date with the change feed and saved again."""
+    before = _shared_pages(spark, folder)
+    saved = write_out(updates.converged_ranks(before), "converged-ranks")
+    updated = write_out(updates.update_ranks(saved, before, _feed_graph(spark, folder)), "converged-ranks")
+    return updated.select("corpus", "title", "rank")
+
+
 def stream_daily_edits(spark: SparkSession, folder: str) -> DataFrame:
     """Valid changes per page and UTC day, and how many were edits."""
     return feed.daily_edits(spark, _feed(spark, folder, "daily"))

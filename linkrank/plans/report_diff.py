@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkrank.operators.order import number_rows
-from linkrank.sources.storage import broadcast_if_small
+from linkrank.sources.storage import broadcast_if_small, write_out
 
 
 def printed_number(text: Column) -> Column:
@@ -56,8 +56,8 @@ def rank_report_diff(lines: DataFrame, quarantine_path: str) -> DataFrame:
     ranked = (parsed.where("reason is null").join(broadcast_if_small(two_latest(lines)), ["corpus", "dump_date"])
               .groupBy("corpus", "age", "title").agg(F.max(printed_number(F.col("printed"))).alias("rank")))
     numbered = number_rows(ranked, ["corpus", "age"], [F.col("rank").desc()], "row")
-    shared = numbered.groupBy("corpus", "age", "rank").agg(F.min("row").alias("position"))
-    # Very many titles may print the same rank; adaptive execution splits such a join key.
+    # Very many titles print the same rank; written out first, the positions let such a rank's titles be split over tasks.
+    shared = write_out(numbered.groupBy("corpus", "age", "rank").agg(F.min("row").alias("position")), "shared-positions")
     placed = numbered.join(shared, ["corpus", "age", "rank"])
     return (placed.groupBy("corpus", "title")
             .agg(F.max(F.when(F.col("age") == 2, F.col("position"))).alias("old_position"),
