@@ -15,7 +15,7 @@ from linkrank.llm.queries import documents
 from linkrank.sources.storage import scratch_path, write_out
 
 # Executors already hold what earlier stages left in their JVM, so packing remembers fewer words than it would alone.
-PACKING_MEMO_BYTES = 40_000_000
+PACKING_MEMO_BYTES = 20_000_000
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

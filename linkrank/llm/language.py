@@ -33,11 +33,11 @@ SAMPLE_DOCS = 4000
 ROUNDS = 2
 SMOOTHING = 0.1
 # Bytes of scored words that a Python worker keeps, in each of two generations.
-MEMO_BYTES = 40_000_000
+MEMO_BYTES = 15_000_000
 # Letters of words scored in one go.
 GROUP_LETTERS = 50_000
 # Texts whose new words are scored together.
-TOGETHER = 1000
+TOGETHER = 500
 
 
 def letter_pieces(vocabulary: str) -> list[str]:

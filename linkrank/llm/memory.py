@@ -5,6 +5,8 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable
 
+import pyarrow as pa
+
 # What a dictionary takes up for each entry, about.
 ENTRY_BYTES = 100
 
@@ -21,6 +23,10 @@ def keep_only(owner: object, forget: Callable[[], None]) -> None:
     global _latest
     if _latest is not None and _latest[0] is not owner:
         _latest[1]()
+        _latest = None
+        # What is freed goes back to the system, where other processes of the executor can use it.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
     _latest = owner, forget
 
 
