@@ -32,6 +32,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkrank.llm.memory import keep_only
 from linkrank.operators.components import components
 from linkrank.sources.storage import materialize, scratch_path
 
@@ -45,8 +46,8 @@ BLOCK = 256
 DEALS = 3
 # Shingles sorted at once where they are dealt out.
 BUCKET_SHINGLES = 4_000_000
-# Texts packed together there: their numbers take two bytes.
-OWNERS = 1 << 16
+# Texts packed together there: few enough for a worker's memory, and their numbers take two bytes.
+OWNERS = 1 << 12
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -78,6 +79,8 @@ def set_key(shingles: np.ndarray) -> int:
 def profile(docs: DataFrame) -> DataFrame:
     """doc_id, n_shingles and the set's key (null for an empty set) of every text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Nothing is remembered here, and what another operator kept would be in the way.
+        keep_only(profile, lambda: None)
         for batch in batches:
             sets = [shingle_set(text.as_py()) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
