@@ -16,6 +16,13 @@ from linkrank.sources.storage import scratch_path, write_out
 
 # Executors already hold what earlier stages left in their JVM, so packing remembers fewer words than it would alone.
 PACKING_MEMO_BYTES = 20_000_000
+# Rows handed to Python workers at a time. Whole texts are long, and an executor holds several batches of them at once.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand rows to Python in batches of BATCH_ROWS from here on; the session keeps this setting."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,6 +30,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A null or empty text goes. Repeated rows stay or go together.
     """
+    use_small_batches(spark)
     return language.keep_identified(docs, language.fit(docs, tokens.read_vocabulary()))
 
 
@@ -32,6 +40,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     A null or empty text is nobody's duplicate and stays. Of repeated rows with
     one doc_id, one stays.
     """
+    use_small_batches(spark)
     found = near_duplicates.near_duplicates(docs)
     firsts = docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
     # Only rows that are repeated are compared, so the other texts are not shuffled.
@@ -52,6 +61,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, packed into full training sequences. A null text is the end id alone."""
+    use_small_batches(spark)
     return packing.pack(docs, tokens.read_vocabulary(), memo_bytes=PACKING_MEMO_BYTES)
 
 
