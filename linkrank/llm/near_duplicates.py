@@ -45,7 +45,7 @@ LEAST_HITS = 3
 BLOCK = 256
 DEALS = 3
 # Shingles sorted at once where they are dealt out.
-BUCKET_SHINGLES = 4_000_000
+BUCKET_SHINGLES = 2_000_000
 # Texts packed together there: few enough for a worker's memory, and their numbers take two bytes.
 OWNERS = 1 << 12
 
@@ -133,6 +133,7 @@ def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
             classes.append(np.frombuffer(row["classes"], np.int64)[owners])
             sizes.append(np.frombuffer(row["sizes"], np.int32)[owners])
         shingle, of, size = map(np.concatenate, (shingles, classes, sizes))
+        del shingles, classes, sizes
         order = np.lexsort((of, shingle))
         shingle, of, size = shingle[order], of[order], size[order]
         # Copies of a text bring the same class again.
