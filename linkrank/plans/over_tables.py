@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, audit, graph, order, parse, rank, redirects, related, search, updates, walks
+from linkrank.operators import analysis, approx, audit, cohesion, depth, graph, order, parse, rank, redirects, related, search, updates, walks
 from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import is_folder, materialize, scratch_path, write_out
@@ -359,6 +359,24 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_pages(_shared_pages(spark, folder))
 
 
+# The shape of the link graph.
+
+def link_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """How tightly each node's neighbours link among themselves, which exposes groups that prop up each other's rank."""
+    return cohesion.link_clustering(_shared_pages(spark, folder))
+
+
+def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """The densely linked heart of each wiki: how deep every node sits in groups that all link to many others."""
+    return cohesion.core_numbers(_shared_pages(spark, folder))
+
+
+def article_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """The fewest clicks from each wiki's page with the most links to every node, and a way there."""
+    pages = _shared_pages(spark, folder)
+    return depth.article_depth(pages, depth.entrances(pages))
+
+
 # Entry jobs.
 
 def rank_dump(spark: SparkSession, folder: str) -> DataFrame:
