@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, audit, cohesion, depth, graph, order, parse, rank, redirects, related, search, updates, walks
+from linkrank.operators import analysis, approx, audit, bow_tie as shape, cohesion, depth, graph, order, parse, rank, redirects, related, search, updates, walks
 from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import is_folder, materialize, scratch_path, write_out
@@ -377,6 +377,11 @@ def article_depth(spark: SparkSession, folder: str) -> DataFrame:
     return depth.article_depth(pages, depth.entrances(pages))
 
 
+def bow_tie(spark: SparkSession, folder: str) -> DataFrame:
+    """Each wiki's core of mutually reachable nodes, what leads into it and what it leads to."""
+    return shape.bow_tie(_shared_pages(spark, folder))
+
+
 # Entry jobs.
 
 def rank_dump(spark: SparkSession, folder: str) -> DataFrame:
