@@ -494,6 +494,11 @@ def stream_daily_edits(spark: SparkSession, folder: str) -> DataFrame:
     return feed.daily_edits(spark, _feed(spark, folder, "daily"))
 
 
+def stream_edit_bursts(spark: SparkSession, folder: str) -> DataFrame:
+    """Pages changed again and again, each change within an hour of the one before."""
+    return feed.write_bursts(spark, _feed(spark, folder, "daily"))
+
+
 def rank_changes_after_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each node's report key before and after the feed was applied."""
     before = rank.pagerank(_pages(spark, folder), DEFAULT_ITERATIONS)

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkrank import schemas
@@ -58,6 +58,10 @@ class FeedTables:
     def daily(self) -> str:
         return f"{self.root}/daily"
 
+    @property
+    def bursts(self) -> str:
+        return f"{self.root}/bursts"
+
     @property
     def pages(self) -> str:
         return f"{self.root}/pages"
@@ -224,12 +228,51 @@ def write_page_table(pages: DataFrame, path: str) -> DataFrame:
             .select("corpus", "title", "page", "rev_id"))
 
 
-def daily_edits(spark: SparkSession, tables: FeedTables) -> DataFrame:
-    """(corpus, title, day, changes, edits) over every batch, each event counted once."""
+def change_times(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """Valid changes of every batch without their pages, each event once."""
     changes = _read_parts(spark, tables.daily,
                           "event_id bigint, corpus string, title string, action string, "
                           "event_time timestamp, rev_id bigint, batch bigint")
-    return daily_counts(changes.dropDuplicates(["event_id"]))
+    return changes.dropDuplicates(["event_id"])
+
+
+def daily_edits(spark: SparkSession, tables: FeedTables) -> DataFrame:
+    """(corpus, title, day, changes, edits) over every batch, each event counted once."""
+    return daily_counts(change_times(spark, tables))
+
+
+def _join_close(series: DataFrame, keys: list[str], gap_seconds: float) -> DataFrame:
+    """Join each key's series that start at most the gap after the one before has ended."""
+    in_order = Window.partitionBy(*keys).orderBy("burst_start")
+    gap = F.unix_micros("burst_start") - F.lag(F.unix_micros("burst_end")).over(in_order)
+    return (series.withColumn("apart", (gap > F.lit(int(gap_seconds * 1e6))).cast("int"))
+            .withColumn("series", F.sum(F.coalesce("apart", F.lit(0))).over(in_order))
+            .groupBy(*keys, "series")
+            .agg(F.min("burst_start").alias("burst_start"), F.max("burst_end").alias("burst_end"), F.sum("changes").alias("changes"))
+            .drop("series"))
+
+
+def edit_bursts(changes: DataFrame, gap_seconds: float = 3600.0, fewest: int = 2) -> DataFrame:
+    """(corpus, title, burst_start, burst_end, changes): a page's longest series of
+    ``fewest`` or more changes, each at most the gap after the one before.
+
+    A page's days are put together one by one and then with each other, so a page
+    that draws a large share of all changes isn't sorted in one task. A change
+    without a time is in no burst.
+    """
+    times = (changes.where("event_time is not null").groupBy("corpus", "title", F.col("event_time").alias("burst_start"))
+             .agg(F.count("*").alias("changes"))
+             .withColumn("burst_end", F.col("burst_start")).withColumn("day", utc_day(F.col("burst_start"))))
+    by_day = _join_close(times, ["corpus", "title", "day"], gap_seconds).drop("day")
+    return (_join_close(by_day, ["corpus", "title"], gap_seconds).where(F.col("changes") >= fewest)
+            .select("corpus", "title", "burst_start", "burst_end", "changes"))
+
+
+def write_bursts(spark: SparkSession, tables: FeedTables, gap_seconds: float = 3600.0, fewest: int = 2) -> DataFrame:
+    """Write the bursts of all changes so far, replacing the previous table, and read it back."""
+    bursts = edit_bursts(change_times(spark, tables), gap_seconds, fewest)
+    bursts.write.mode("overwrite").parquet(tables.bursts)
+    return spark.read.schema(bursts.schema).parquet(tables.bursts)
 
 
 def pages_as_dump(pages: DataFrame) -> DataFrame:
