@@ -34,10 +34,13 @@ def monte_carlo_rank(pages: DataFrame, walks: int = 32, damping: float = DEFAULT
                      seed: int = 7) -> DataFrame:
     """(corpus, title, visits, rank, rank_key): random-walk rank estimates.
 
-    Walks run until every walker has stopped; none is cut short.
+    Walks run until every walker has stopped; none is cut short. That needs a
+    damping below 1, or walkers on a cycle would never stop.
     """
     if walks < 1:
         raise ValueError("walks must be at least 1")
+    if not 0 <= damping < 1:
+        raise ValueError("damping must be at least 0 and below 1")
     graph = rank.prepare_graph(pages)
     visits: list[DataFrame] = []
     try:

@@ -52,5 +52,7 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
                      F.col("_metadata.file_name").alias("_file"),
                      F.col("_metadata.file_block_start").alias("_block"),
                      F.monotonically_increasing_id().alias("_line")))
-    numbered = number_rows(lines, ["corpus"], [F.col("_file"), F.col("_block"), F.col("_line")])
+    # By number, since part-100000 comes before part-99999 by name.
+    part = F.regexp_extract("_file", r"^part-(\d+)", 1).try_cast("long")
+    numbered = number_rows(lines.withColumn("_part", part), ["corpus"], [F.col("_part"), F.col("_file"), F.col("_block"), F.col("_line")])
     return numbered.select("corpus", "position", "line")

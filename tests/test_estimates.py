@@ -70,3 +70,9 @@ def test_random_walks_approach_the_fixed_point(spark):
     assert sorted(est) == names
     for name in names:
         assert est[name] == pytest.approx(exact[index[name]], rel=0.05)
+
+
+def test_walks_that_would_never_stop_are_refused(spark):
+    ring = spark.createDataFrame([("w", "A", ["B"]), ("w", "B", ["A"])], "corpus string, title string, links array<string>")
+    with pytest.raises(ValueError, match="damping"):
+        walks.monte_carlo_rank(ring, damping=1.0)

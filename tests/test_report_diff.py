@@ -2,8 +2,10 @@
 
 import datetime
 import tempfile
+from pathlib import Path
 
 from linkrank.plans.report_diff import rank_report_diff
+from linkrank.sources.report import read_report
 
 OLD, NEW = datetime.date(2021, 1, 1), datetime.date(2021, 2, 1)
 SCHEMA = "line_id long, corpus string, dump_date date, line string"
@@ -39,3 +41,11 @@ def test_invalid_lines_are_quarantined_but_make_a_report(spark):
 
 def test_no_lines(spark):
     assert diff_of(spark, []) == ({}, {})
+
+
+def test_report_parts_are_read_by_number(spark, scratch):
+    folder = Path(scratch) / "corpus=w"
+    folder.mkdir()
+    for number, line in ((99999, "first"), (100000, "second")):
+        (folder / f"part-{number}-x.c000.txt").write_text(line + "\n")
+    assert [(r.position, r.line) for r in read_report(spark, scratch).orderBy("position").collect()] == [(1, "first"), (2, "second")]
