@@ -26,9 +26,13 @@ def rank_text(key: Column) -> Column:
     return F.format_string("%7d.%04d", whole, frac)
 
 
-def damped(total: Column, damping: Column) -> Column:
-    """Next rank of a node from the sum of contributions it receives."""
-    return (F.lit(1.0) - damping) + damping * F.coalesce(total, F.lit(0.0))
+def damped(total: Column, damping: Column, own_share: Column | None = None) -> Column:
+    """Next rank of a node from the sum of contributions it receives.
+
+    ``own_share`` is how much of ``1 - damping`` the node gets by itself, all of it by default.
+    """
+    own = F.lit(1.0) - damping
+    return (own if own_share is None else own * own_share) + damping * F.coalesce(total, F.lit(0.0))
 
 
 def as_damping(damping) -> Column:

@@ -81,3 +81,15 @@ def redirect_target(page: Column) -> Column:
 def search_words(markup: Column) -> Column:
     """Runs of letters and decimal digits, in lower case."""
     return F.transform(F.regexp_extract_all(markup, F.lit(r"[\p{L}\p{Nd}]+"), 0), F.lower)
+
+
+def category_of(raw: Column) -> Column:
+    """The name in a raw 'Category:' link, without its sort key, stripped."""
+    name = F.substring_index(F.regexp_replace(raw, "^Category:", ""), "|", 1)
+    return F.regexp_replace(name, EDGE_CONTROLS, "")
+
+
+def passages_of(page: Column) -> Column:
+    """The words of the markup between links, one array for every stretch that has any."""
+    stretches = F.split(F.coalesce(body_of(page), F.lit("")), LINK_PATTERN, -1)
+    return F.filter(F.transform(stretches, search_words), lambda words: F.size(words) > 0)

@@ -165,14 +165,16 @@ def rank_step(ranks: DataFrame, graph: RankGraph, damping=DEFAULT_DAMPING) -> Da
     """One full update: variants + keys + (title, rank) for every node.
 
     ``damping`` is a number, or None to read it from the node set's
-    ``damping`` column (one factor per variant). Extra node-set columns are
-    carried along.
+    ``damping`` column (one factor per variant). A node-set column
+    ``own_share`` says how much each node gets by itself. Extra node-set
+    columns are carried along.
     """
     d: Column = F.col("damping") if damping is None else as_damping(damping)
     key = [*graph.variants, *graph.keys, "title"]
     extra = [c for c in graph.nodes.columns if c not in key]
+    own_share = F.col("own_share") if "own_share" in extra else None
     return (graph.nodes.join(received(ranks, graph), key, "left")
-            .select(*key, *extra, damped(F.col("total"), d).alias("rank")))
+            .select(*key, *extra, damped(F.col("total"), d, own_share).alias("rank")))
 
 
 def iterate(ranks: DataFrame, graph: RankGraph, iterations: int,

@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import analysis, approx, audit, bow_tie as shape, cohesion, depth, graph, order, parse, rank, redirects, related, search, updates, walks
+from linkrank.operators import (analysis, approx, audit, bow_tie as shape, closeness as nearness, cohesion, communities, depth,
+                                graph, mentions, order, parse, rank, redirects, related, search, topics, updates, walks)
 from linkrank.plans import jobs, report_diff
 from linkrank.sources import adjacency, report, state as state_io
 from linkrank.sources.storage import is_folder, materialize, scratch_path, write_out
@@ -359,13 +360,35 @@ def related_pages(spark: SparkSession, folder: str) -> DataFrame:
     return related.related_pages(_shared_pages(spark, folder))
 
 
+def suggest_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Articles that an article's text names without linking to them."""
+    dump = _dump(spark, folder)
+    return mentions.suggest_links(dump, _shared_pages(spark, folder), search.anchor_dictionary(dump))
+
+
+def topic_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """Ranks after ten updates as seen from each wiki's largest category."""
+    members = topics.largest_categories(topics.categories(_dump(spark, folder)))
+    return topics.topic_rank(_pages(spark, folder), members, 10)
+
+
 # The shape of the link graph.
 
+def closeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How near each node is to all articles that lead to it, estimated."""
+    return nearness.closeness(_shared_pages(spark, folder))
+
+
 def link_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """How tightly each node's neighbours link among themselves, which exposes groups that prop up each other's rank."""
     return cohesion.link_clustering(_shared_pages(spark, folder))
 
 
+def link_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """The topics of each wiki: communities of nodes that link among themselves far more than to the rest."""
+    return communities.link_communities(_shared_pages(spark, folder))
+
+
 def core_numbers(spark: SparkSession, folder: str) -> DataFrame:
     """The densely linked heart of each wiki: how deep every node sits in groups that all link to many others."""
     return cohesion.core_numbers(_shared_pages(spark, folder))
