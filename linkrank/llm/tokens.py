@@ -2,8 +2,8 @@
 
 The vocabularies this module serves drop white space and case, so no piece
 crosses white space: a text's pieces are those of its words (the stretches between
-white space), one word after the other. Each distinct word is encoded once and
-joined to the word frequencies of every document that holds it.
+white space), one word after the other. The pieces of each distinct word are
+counted once, in a table that is joined to every document's word frequencies.
 """
 
 from __future__ import annotations
@@ -21,12 +21,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkrank.llm.memory import WordMemory, keep_only
+from linkrank.sources.storage import write_out
 
 # Bytes of encoded words that a Python worker keeps, in each of two generations.
 MEMO_BYTES = 200_000_000
 ID_BYTES = 4
 SEPARATOR = "\0"
 TOGETHER = 500
+# Words handed back to Spark at a time.
+WORDS_TOGETHER = 50_000
+# Bytes of word parts remembered while distinct words are counted: endings and stems recur in many words.
+PARTS_BYTES = 20_000_000
 PUNCTUATION = string.punctuation.encode()
 
 
@@ -104,13 +109,6 @@ class WordEncoder:
             ids = map(self.learn(set(words)).__getitem__, words)
         return b"".join(ids)
 
-    def count(self, text: str | None) -> tuple[int, int]:
-        """(UTF-8 bytes, tokens) of one text: each distinct word's pieces times its frequency."""
-        raw = (text or "").encode()
-        frequencies = Counter(raw.split())
-        known = self.learn(frequencies)
-        return len(raw), sum(len(known[word]) // ID_BYTES * n for word, n in frequencies.items())
-
 
 _encoder = lru_cache(maxsize=2)(WordEncoder)
 
@@ -123,6 +121,48 @@ def word_encoder(vocabulary: str, memo_bytes: int = MEMO_BYTES) -> WordEncoder:
     return encoder
 
 
+def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a task's texts, each at most a few times."""
+    seen: set[bytes] = set()
+    for batch in batches:
+        for text in batch.column(0):
+            seen.update((text.as_py() or "").encode().split())
+            if len(seen) >= WORDS_TOGETHER:
+                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string())], names=["word"])
+                seen = set()
+    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string())], names=["word"])
+
+
+def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """(word, pieces): how many tokens each distinct word of all texts has."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = word_encoder(vocabulary, PARTS_BYTES)
+        for batch in batches:
+            words = [word.encode() for word in batch.column(0).to_pylist()]
+            known = encoder.learn(words)
+            pieces = [len(known[word]) // ID_BYTES for word in words]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.int64())], names=["word", "pieces"])
+
+    return docs.select("text").mapInArrow(_distinct_words, "word string").distinct().mapInArrow(count, "word string, pieces long")
+
+
+def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per document and distinct word; the first one has the text's bytes. A text without words has the word ''."""
+    names = ["row", "doc_id", "n_bytes", "word", "n"]
+    for batch in batches:
+        columns: tuple[list, ...] = ([], [], [], [], [])
+        for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+            raw = (text.as_py() or "").encode()
+            words = Counter(raw.split()) or {b"": 0}
+            others = len(words) - 1
+            for column, values in zip(columns, ([row] * len(words), [doc_id] * len(words), [len(raw)] + [0] * others, words, words.values())):
+                column.extend(values)
+            if len(columns[0]) >= WORDS_TOGETHER:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "word" else pa.int64()) for n, c in zip(names, columns)], names=names)
+                columns = ([], [], [], [], [])
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "word" else pa.int64()) for n, c in zip(names, columns)], names=names)
+
+
 def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
     """Bytes and tokens of every document's whole text.
 
@@ -132,14 +172,11 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     row per input row: a repeated row is counted again, a null or empty text has
     0 bytes and 0 tokens, an empty table gives an empty result.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(vocabulary)
-        for batch in batches:
-            sizes = [encoder.count(text.as_py()) for text in batch.column(1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([b for b, _ in sizes], pa.int64()),
-                 pa.array([n for _, n in sizes], pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
-
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(count, "doc_id long, n_bytes long, n_tokens long")
-            .withColumn("over_limit", F.col("n_tokens") > limit))
+    # Read back from files, the table has a known size: Spark sends it to every task if it is small, and shuffles by word if not.
+    pieces = write_out(piece_counts(docs, vocabulary), "word-pieces")
+    frequencies = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+                   .mapInArrow(_frequencies, "row long, doc_id long, n_bytes long, word string, n long"))
+    tokens = F.coalesce(F.col("n") * F.col("pieces"), F.lit(0).cast("long"))
+    return (frequencies.join(pieces, "word", "left").groupBy("row", "doc_id")
+            .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+            .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
