@@ -12,7 +12,7 @@ import os
 import string
 from array import array
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,6 +30,9 @@ SEPARATOR = "\0"
 TOGETHER = 500
 # Words handed back to Spark at a time.
 WORDS_TOGETHER = 50_000
+# Words that every task gets with their pieces, and the most letters of one: a few megabytes.
+COMMON_WORDS = 100_000
+COMMON_LENGTH = 50
 # Bytes of word parts remembered while distinct words are counted: endings and stems recur in many words.
 PARTS_BYTES = 20_000_000
 PUNCTUATION = string.punctuation.encode()
@@ -121,46 +124,61 @@ def word_encoder(vocabulary: str, memo_bytes: int = MEMO_BYTES) -> WordEncoder:
     return encoder
 
 
-def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words of a task's texts, each at most a few times."""
-    seen: set[bytes] = set()
+def _batch(columns: dict[str, list]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.string() if name == "word" else pa.int64()) for name, c in columns.items()],
+                                      names=list(columns))
+
+
+def _word_uses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The words of a task's texts and how often they occur, each word in few rows."""
+    uses: Counter[bytes] = Counter()
     for batch in batches:
         for text in batch.column(0):
-            seen.update((text.as_py() or "").encode().split())
-            if len(seen) >= WORDS_TOGETHER:
-                yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string())], names=["word"])
-                seen = set()
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.string())], names=["word"])
+            uses.update((text.as_py() or "").encode().split())
+            if len(uses) >= WORDS_TOGETHER:
+                yield _batch({"word": list(uses), "uses": list(uses.values())})
+                uses.clear()
+    yield _batch({"word": list(uses), "uses": list(uses.values())})
 
 
 def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """(word, pieces): how many tokens each distinct word of all texts has."""
+    """(word, uses, pieces): how often each distinct word occurs in all texts, and how many tokens it has."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_encoder(vocabulary, PARTS_BYTES)
         for batch in batches:
             words = [word.encode() for word in batch.column(0).to_pylist()]
             known = encoder.learn(words)
-            pieces = [len(known[word]) // ID_BYTES for word in words]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(pieces, pa.int64())], names=["word", "pieces"])
+            pieces = pa.array([len(known[word]) // ID_BYTES for word in words], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pieces], names=["word", "uses", "pieces"])
 
-    return docs.select("text").mapInArrow(_distinct_words, "word string").distinct().mapInArrow(count, "word string, pieces long")
+    return (docs.select("text").mapInArrow(_word_uses, "word string, uses long").groupBy("word").agg(F.sum("uses").alias("uses"))
+            .mapInArrow(count, "word string, uses long, pieces long"))
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and distinct word; the first one has the text's bytes. A text without words has the word ''."""
-    names = ["row", "doc_id", "n_bytes", "word", "n"]
-    for batch in batches:
-        columns: tuple[list, ...] = ([], [], [], [], [])
-        for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
-            raw = (text.as_py() or "").encode()
-            words = Counter(raw.split()) or {b"": 0}
-            others = len(words) - 1
-            for column, values in zip(columns, ([row] * len(words), [doc_id] * len(words), [len(raw)] + [0] * others, words, words.values())):
-                column.extend(values)
-            if len(columns[0]) >= WORDS_TOGETHER:
-                yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "word" else pa.int64()) for n, c in zip(names, columns)], names=names)
-                columns = ([], [], [], [], [])
-        yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if n == "word" else pa.int64()) for n, c in zip(names, columns)], names=names)
+def _frequencies(common: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row per document and distinct word that is not common. The first one has
+    the text's bytes and the tokens of its common words."""
+    names = ["row", "doc_id", "n_bytes", "n_common", "word", "n"]
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns: dict[str, list] = {name: [] for name in names}
+        for batch in batches:
+            for row, doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                raw = (text.as_py() or "").encode()
+                words = Counter(raw.split())
+                rare = {word: n for word, n in words.items() if word not in common}
+                n_common = sum(common[word] * n for word, n in words.items() if word in common)
+                # Without a rare word, a text goes where its number leads, as a word that it holds zero times.
+                rare = rare or {str(row).encode(): 0}
+                zeros = [0] * (len(rare) - 1)
+                for name, values in zip(names, ([row] * len(rare), [doc_id] * len(rare), [len(raw), *zeros], [n_common, *zeros], rare, rare.values())):
+                    columns[name].extend(values)
+                if len(columns["row"]) >= WORDS_TOGETHER:
+                    yield _batch(columns)
+                    columns = {name: [] for name in names}
+        yield _batch(columns)
+
+    return count
 
 
 def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFrame:
@@ -172,11 +190,13 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     row per input row: a repeated row is counted again, a null or empty text has
     0 bytes and 0 tokens, an empty table gives an empty result.
     """
-    # Read back from files, the table has a known size: Spark sends it to every task if it is small, and shuffles by word if not.
     pieces = write_out(piece_counts(docs, vocabulary), "word-pieces")
+    # Most words of a text are among a few common ones, which every task gets; only the others are shuffled.
+    top = pieces.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS)
+    common = {row.word.encode(): row.pieces for row in top.select("word", "pieces").collect()}
     frequencies = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-                   .mapInArrow(_frequencies, "row long, doc_id long, n_bytes long, word string, n long"))
-    tokens = F.coalesce(F.col("n") * F.col("pieces"), F.lit(0).cast("long"))
-    return (frequencies.join(pieces, "word", "left").groupBy("row", "doc_id")
-            .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(tokens).alias("n_tokens"))
+                   .mapInArrow(_frequencies(common), "row long, doc_id long, n_bytes long, n_common long, word string, n long"))
+    rare = F.coalesce(F.col("n") * F.col("pieces"), F.lit(0).cast("long"))
+    return (frequencies.join(pieces.select("word", "pieces"), "word", "left").groupBy("row", "doc_id")
+            .agg(F.sum("n_bytes").alias("n_bytes"), F.sum(F.col("n_common") + rare).alias("n_tokens"))
             .select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit")))
