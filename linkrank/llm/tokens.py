@@ -155,6 +155,20 @@ def piece_counts(docs: DataFrame, vocabulary: str) -> DataFrame:
             .mapInArrow(count, "word string, uses long, pieces long"))
 
 
+def common_words(pieces: DataFrame, most: int) -> DataFrame:
+    """The words used at least so often that no more than ``most`` are; long ones are left out."""
+    # Words used about equally often share a level, of which there are a few hundred at any size.
+    level = F.floor(F.log2("uses") * 8)
+    short = pieces.where(F.length("word") <= COMMON_LENGTH)
+    least, total = float("inf"), 0
+    for row in sorted(short.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += row["count"]
+        if total > most:
+            break
+        least = row.level
+    return short.where(level >= F.lit(float(least)))
+
+
 def _frequencies(common: dict[bytes, int]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """One row per document and distinct word that is not common. The first one has
     the text's bytes and the tokens of its common words."""
@@ -192,8 +206,7 @@ def token_counts(docs: DataFrame, vocabulary: str, limit: int = 2048) -> DataFra
     """
     pieces = write_out(piece_counts(docs, vocabulary), "word-pieces")
     # Most words of a text are among a few common ones, which every task gets; only the others are shuffled.
-    top = pieces.where(F.length("word") <= COMMON_LENGTH).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS)
-    common = {row.word.encode(): row.pieces for row in top.select("word", "pieces").collect()}
+    common = {row.word.encode(): row.pieces for row in common_words(pieces, COMMON_WORDS).select("word", "pieces").collect()}
     frequencies = (docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
                    .mapInArrow(_frequencies(common), "row long, doc_id long, n_bytes long, n_common long, word string, n long"))
     rare = F.coalesce(F.col("n") * F.col("pieces"), F.lit(0).cast("long"))
