@@ -1,4 +1,4 @@
-"""Document fingerprints from closed syncmers over words.
+"""Document fingerprints from closed syncmers over words, or over characters in short texts.
 
 A run of words is an anchor when its smallest inner run (by hash) lies at one of
 its edges. Whether a run is chosen depends on its own words alone, so equal
@@ -23,10 +23,11 @@ _INNER = ANCHOR_WORDS - 1
 def anchors(text: Column) -> Column:
     """The text's anchors in order, as 32-bit hashes.
 
-    A text of fewer than ANCHOR_WORDS words has one anchor, the hash of all its
-    words; a null, empty or blank text has none. In a text only a few words
-    longer, the smallest inner run may lie at no edge of any run; a text without
-    an anchor for that reason gets the hash of all its words, too.
+    A text of fewer than ANCHOR_WORDS words, which may be long if it is written
+    without spaces, has anchors of so many characters instead. A null, empty or
+    blank text has none. In a text hardly longer than an anchor, the smallest
+    inner run may lie at no edge of any run; such a text, or a shorter one, has
+    one anchor, the hash of the whole.
     """
     def chosen(pairs: Column) -> Column:
         # Anchors start at every word that leaves room for a whole one.
@@ -35,20 +36,34 @@ def anchors(text: Column) -> Column:
             lambda run: F.least(run[0], run[_INNER - 1]) == F.array_min(run))
         return F.transform(at_edge, lambda run: F.hash(*[run[i] for i in range(0, _INNER, 2)]))
 
-    def of_words(tokens: Column) -> Column:
+    def of_tokens(tokens: Column) -> Column:
         pairs = F.transform(F.sequence(F.lit(1), F.size(tokens) - 1), lambda i: F.hash(tokens[i - 1], tokens[i]))
         whole = F.array(F.hash(tokens))
         return (F.when(F.size(tokens) >= ANCHOR_WORDS, let(let(pairs, chosen), lambda found: F.when(F.size(found) > 0, found).otherwise(whole)))
-                .when(F.size(tokens) > 0, whole)
+                .otherwise(whole))
+
+    def of_words(tokens: Column) -> Column:
+        return (F.when(F.size(tokens) >= ANCHOR_WORDS, of_tokens(tokens))
+                .when(F.size(tokens) > 0, let(F.split(F.array_join(tokens, " "), ""), of_tokens))
                 .otherwise(F.array().cast("array<int>")))
 
     return let(words(text), of_words)
 
 
+def _in_order(found: Column) -> Column:
+    """The anchors, and every two that follow each other."""
+    return F.concat(found, F.transform(F.slice(found, 2, F.size(found)), lambda anchor, i: F.hash(found[i], anchor)))
+
+
 def likeness(a: Column, b: Column) -> Column:
-    """Shared distinct anchors over all distinct anchors; 1 for equal lists, so also for two empty ones."""
-    return F.when(a == b, F.lit(1.0)).otherwise(
-        F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b)))
+    """How alike two lists of anchors are, from 0 to 1; 1 for equal lists, so also for two empty ones.
+
+    Distinct anchors and pairs of neighbours that both have, over all that either
+    has. So the same passages in another order are less alike than in the same one.
+    """
+    compared = let(F.struct(_in_order(a).alias("a"), _in_order(b).alias("b")),
+                   lambda lists: F.size(F.array_intersect(lists["a"], lists["b"])) / F.size(F.array_union(lists["a"], lists["b"])))
+    return F.when(a == b, F.lit(1.0)).otherwise(compared)
 
 
 def as_text(fingerprint: Column) -> Column:
