@@ -4,7 +4,7 @@ Converged ranks are those that one more update leaves unchanged. What an update
 would still change at a node is its residual. When pages change, residuals arise
 only at the targets of changed pages and at new nodes. Pushing a residual adds it to
 the node's rank and passes its damped share on to the node's targets, where it
-fades; pages far from any change are never touched.
+fades; pages far from any change send nothing.
 
 If no residual is above e * (1 - damping), every rank is within the fraction e
 of its converged value. Residuals below that are saved with the ranks, so errors
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.ranks import DEFAULT_DAMPING
 from linkrank.operators.rank import RankGraph, prepare_graph
-from linkrank.sources.storage import materialize, session_settings, write_out
+from linkrank.sources.storage import materialize, session_settings
 
 # Relative error of every rank, at most.
 ERROR = 5e-4
@@ -31,33 +31,26 @@ def _large(tolerance: float):
     return F.abs("residual") > tolerance
 
 
-def _push(pending: DataFrame, graph: RankGraph, damping: float, tolerance: float) -> DataFrame:
-    """Move every large residual into its node's gain and on to the node's targets."""
-    active = pending.where(_large(tolerance))
-    sent = (active.join(graph.adjacency, NODE)
-            .select("corpus", F.explode("links").alias("title"), F.lit(0.0).alias("gain"),
-                    (damping * F.col("residual") / F.col("out_degree")).alias("residual")))
-    kept = pending.select(*NODE, (F.col("gain") + F.when(_large(tolerance), F.col("residual")).otherwise(0.0)).alias("gain"),
-                          F.when(_large(tolerance), 0.0).otherwise(F.col("residual")).alias("residual"))
-    return kept.unionAll(sent).groupBy(*NODE).agg(F.sum("gain").alias("gain"), F.sum("residual").alias("residual"))
+def _push(state: DataFrame, graph: RankGraph, damping: float, tolerance: float) -> DataFrame:
+    """Move every large residual into its node's rank and on to the node's targets."""
+    sent = (state.where(_large(tolerance)).join(graph.adjacency, NODE)
+            .select("corpus", F.explode("links").alias("title"), (damping * F.col("residual") / F.col("out_degree")).alias("sent"))
+            .groupBy(*NODE).agg(F.sum("sent").alias("arriving")))
+    kept = state.select(*NODE, (F.col("rank") + F.when(_large(tolerance), F.col("residual")).otherwise(0.0)).alias("rank"),
+                        F.when(_large(tolerance), 0.0).otherwise(F.col("residual")).alias("residual"))
+    return kept.join(sent, NODE, "left").select(*NODE, "rank", (F.col("residual") + F.coalesce("arriving", F.lit(0.0))).alias("residual"))
 
 
 def _settle(state: DataFrame, graph: RankGraph, damping: float, error: float) -> DataFrame:
-    """Push residuals of (corpus, title, rank, residual) until all are small."""
+    """Push residuals of (corpus, title, rank, residual) until all are small.
+
+    The state is partitioned like the graph, so a push shuffles nothing but what it sends.
+    """
     tolerance = error * (1 - damping)
-    with session_settings(state.sparkSession, graph.settings()):
-        while not state.where(_large(tolerance)).isEmpty():
-            # Only nodes that a change reaches are pending.
-            pending = state.where(_large(tolerance)).select(*NODE, F.lit(0.0).alias("gain"), "residual")
-            while not pending.where(_large(tolerance)).isEmpty():
-                for _ in range(PUSHES):
-                    pending = _push(pending, graph, damping, tolerance)
-                pending = materialize(pending)
-            rest = F.when(_large(tolerance), 0.0).otherwise(F.col("residual"))
-            state = materialize(state.withColumn("residual", rest).join(
-                pending.withColumnRenamed("residual", "added"), NODE, "left").select(
-                *NODE, (F.col("rank") + F.coalesce("gain", F.lit(0.0))).alias("rank"),
-                (F.col("residual") + F.coalesce("added", F.lit(0.0))).alias("residual")))
+    while not state.where(_large(tolerance)).isEmpty():
+        for _ in range(PUSHES):
+            state = _push(state, graph, damping, tolerance)
+        state = materialize(state)
     return state
 
 
@@ -74,16 +67,19 @@ def update_ranks(saved: DataFrame, before: DataFrame, after: DataFrame, damping:
     old = before.select(*NODE, F.col("links").alias("old"))
     changed = (old.join(after.select(*NODE, F.col("links").alias("new")), NODE, "full_outer")
                .where(~F.col("old").eqNullSafe(F.col("new"))).join(saved.select(*NODE, "rank"), NODE))
-    moved = lambda links, sign: changed.where(F.size(links) > 0).select(
-        "corpus", F.explode(links).alias("title"), (sign * damping * F.col("rank") / F.size(links)).alias("change"))
-    changes = moved("old", -1).unionAll(moved("new", 1)).groupBy(*NODE).agg(F.sum("change").alias("change"))
+    moved = lambda links, sign: F.transform(F.coalesce(links, F.array().cast("array<string>")), lambda title: F.struct(
+        title.alias("title"), (sign * damping * F.col("rank") / F.size(links)).alias("change")))
+    changes = (changed.select("corpus", F.inline(F.concat(moved("old", -1), moved("new", 1))))
+               .groupBy(*NODE).agg(F.sum("change").alias("change")))
     graph = prepare_graph(after)
     try:
-        # A new node has no rank yet, so all that it starts with is residual.
-        state = write_out(graph.nodes.select(*NODE).join(saved, NODE, "left").join(changes, NODE, "left").select(
-            *NODE, F.coalesce("rank", F.lit(0.0)).alias("rank"),
-            (F.coalesce("residual", F.lit(1 - damping)) + F.coalesce("change", F.lit(0.0))).alias("residual")), "rank-residuals")
-        return _settle(state, graph, damping, error)
+        # These settings also keep saved ranks, which grow with the graph, from being gathered for a broadcast.
+        with session_settings(after.sparkSession, graph.settings()):
+            # A new node has no rank yet, so all that it starts with is residual.
+            state = materialize(graph.nodes.select(*NODE).join(saved, NODE, "left").join(changes, NODE, "left").select(
+                *NODE, F.coalesce("rank", F.lit(0.0)).alias("rank"),
+                (F.coalesce("residual", F.lit(1 - damping)) + F.coalesce("change", F.lit(0.0))).alias("residual")))
+            return _settle(state, graph, damping, error)
     finally:
         graph.release()
 

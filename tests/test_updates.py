@@ -2,8 +2,9 @@
 
 import random
 
-from linkrank.operators import updates
+from linkrank.operators import rank, updates
 from linkrank.plans import over_tables
+from linkrank.sources.storage import materialize, session_settings
 
 PAGES = "corpus string, title string, links array<string>"
 
@@ -49,3 +50,20 @@ def test_updates_in_pieces_equal_a_full_ranking(spark):
 def test_ranks_after_the_feed(spark, tables):
     pages = over_tables.stream_link_graph(spark, tables).collect()
     assert_close(over_tables.update_ranks(spark, tables).collect(), plain_ranks([(r.corpus, r.title, r.links) for r in pages]))
+
+
+def test_a_push_shuffles_only_what_it_sends(spark, monkeypatch):
+    # Few edges per partition, so the graph spreads over several partitions.
+    monkeypatch.setattr(rank, "EDGES_PER_PARTITION", 10)
+    graph = rank.prepare_graph(spark.createDataFrame([("w", f"T{i}", ["Hub", f"T{i + 1}"]) for i in range(40)], PAGES))
+    try:
+        # Cached tables tell how they are partitioned only once they are filled.
+        assert graph.nodes.count() == 42 and graph.adjacency.count() == 40
+        with session_settings(spark, graph.settings()):
+            state = materialize(graph.nodes.selectExpr("corpus", "title", "0D AS rank", "0.15D AS residual"))
+            pushed = updates._push(state, graph, 0.85, 1e-4)
+            assert pushed.rdd.getNumPartitions() == graph.partitions > 1
+            plan = pushed._jdf.queryExecution().executedPlan().toString().split("InMemoryRelation")[0]
+            assert plan.count("Exchange hashpartitioning") == 1
+    finally:
+        graph.release()
