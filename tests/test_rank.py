@@ -112,6 +112,12 @@ def test_partition_count_follows_graph_size():
     assert rank.graph_partitions(rank.MOST_EDGES * 1000, 200) == 1000
 
 
+def test_ten_times_the_edges_need_fewer_than_ten_times_the_tasks():
+    assert rank.graph_partitions(440_000, 200) == 9
+    assert rank.graph_partitions(4_400_000, 200) == 32
+    assert rank.graph_partitions(26_400_000, 200) == 106
+
+
 def saved_state(pages, iterations):
     graph = rank.prepare_graph(pages)
     try:
