@@ -8,6 +8,8 @@ import pytest
 
 from linkrank.operators import cohesion, depth, parse
 from linkrank.plans import over_tables
+from linkrank.operators.rank import LOOP_SETTINGS
+from linkrank.sources.storage import materialize, session_settings
 
 PAGES = "corpus string, title string, links array<string>"
 
@@ -96,3 +98,13 @@ def test_whole_wikis(spark, tables):
     pages = [tuple(r) for r in parse.pages_of(over_tables.read_dump(spark, tables)).select("corpus", "title", "links").collect()]
     check(spark, pages, over_tables.link_clustering(spark, tables), over_tables.core_numbers(spark, tables),
           over_tables.article_depth(spark, tables))
+
+
+def test_a_step_to_core_numbers_shuffles_only_values(spark):
+    with session_settings(spark, {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": "3"}):
+        ends = materialize(spark.createDataFrame([(a, b) for a in range(5) for b in range(5) if a != b] + [(5, 0), (0, 5)], "id long, other long")
+                           .repartition(3, "other"))
+        cores = materialize(ends.groupBy("id").count().withColumnRenamed("count", "core"))
+        step = cohesion._largest_h(ends, cores, 3)
+        assert {r.id: r.core for r in step.collect()} == {0: 4, 1: 4, 2: 4, 3: 4, 4: 4, 5: 1}
+        assert step._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
