@@ -121,29 +121,58 @@ def _deal_out(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.select("text").mapInArrow(run, "bucket long, shingles binary, owners binary, classes binary, sizes binary")
 
 
+def _buffers(column: pa.ChunkedArray) -> Iterator[pa.Buffer]:
+    """The bytes of each value of a binary column, not copied."""
+    return (value.as_buffer() for chunk in column.chunks for value in chunk)
+
+
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    ordered = np.sort(values)
+    again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    del ordered
+    if not len(again):
+        return np.zeros(len(values), bool)
+    found = np.empty(len(values), bool)
+    for at in range(0, len(values), 1 << 16):
+        part = values[at:at + (1 << 16)]
+        found[at:at + len(part)] = again[np.minimum(np.searchsorted(again, part), len(again) - 1)] == part
+    return found
+
+
+def _shared_in_bucket(table: pa.Table) -> pa.Table:
+    """(class, size, shingle, n) of a bucket's packed arrays, for every shingle that occurs in n > 1 classes."""
+    # A shingle is held with the place of its class in the bucket's list of classes, so it takes 12 bytes.
+    counts = [len(value) // 8 for value in _buffers(table["shingles"])]
+    shingle, of = np.empty(sum(counts), np.int64), np.empty(sum(counts), np.uint32)
+    at = known = 0
+    for n, shingles, owners, classes in zip(counts, *(_buffers(table[c]) for c in ("shingles", "owners", "classes"))):
+        shingle[at:at + n] = np.frombuffer(shingles, np.int64)
+        of[at:at + n] = np.frombuffer(owners, np.uint16)
+        of[at:at + n] += np.uint32(known)
+        at, known = at + n, known + len(classes) // 8
+    every_class, every_size = (np.concatenate([np.frombuffer(value, kind) for value in _buffers(table[c])])
+                               for c, kind in (("classes", np.int64), ("sizes", np.int32)))
+    del table
+    # Most shingles occur once and go before anything else is sorted.
+    repeated = _repeated(shingle)
+    shingle, of = shingle[repeated], of[repeated]
+    classes, sizes = every_class[of], every_size[of]
+    order = np.lexsort((classes, shingle))
+    shingle, classes, sizes = shingle[order], classes[order], sizes[order]
+    # Copies of a text bring the same class again.
+    new = np.ones(len(shingle), bool)
+    new[1:] = (shingle[1:] != shingle[:-1]) | (classes[1:] != classes[:-1])
+    shingle, classes, sizes = shingle[new], classes[new], sizes[new]
+    _, index, n = np.unique(shingle, return_inverse=True, return_counts=True)
+    many = n[index] > 1
+    return pa.table({"class": classes[many], "size": sizes[many], "shingle": shingle[many], "n": n[index][many].astype(np.int32)})
+
+
 def shared_shingles(docs: DataFrame, buckets: int) -> DataFrame:
     """(class, size, shingle, n) for every shingle that occurs in n > 1 classes."""
-    schema = "class long, size int, shingle long, n int"
-
-    def run(table: pa.Table) -> pa.Table:
-        shingles, classes, sizes = [], [], []
-        for row in table.select(["shingles", "owners", "classes", "sizes"]).to_pylist():
-            owners = np.frombuffer(row["owners"], np.uint16)
-            shingles.append(np.frombuffer(row["shingles"], np.int64))
-            classes.append(np.frombuffer(row["classes"], np.int64)[owners])
-            sizes.append(np.frombuffer(row["sizes"], np.int32)[owners])
-        shingle, of, size = map(np.concatenate, (shingles, classes, sizes))
-        del shingles, classes, sizes
-        order = np.lexsort((of, shingle))
-        shingle, of, size = shingle[order], of[order], size[order]
-        # Copies of a text bring the same class again.
-        new = np.r_[True, (shingle[1:] != shingle[:-1]) | (of[1:] != of[:-1])]
-        shingle, of, size = shingle[new], of[new], size[new]
-        _, index, n = np.unique(shingle, return_inverse=True, return_counts=True)
-        many = n[index] > 1
-        return pa.table({"class": of[many], "size": size[many], "shingle": shingle[many], "n": n[index][many].astype(np.int32)})
-
-    return _deal_out(docs, buckets).groupBy("bucket").applyInArrow(run, schema)
+    return (_deal_out(docs, buckets).groupBy("bucket")
+            .applyInArrow(_shared_in_bucket, "class long, size int, shingle long, n int"))
 
 
 def least_shared(size: Column) -> Column:
