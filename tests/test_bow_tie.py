@@ -4,7 +4,9 @@ import random
 from collections import Counter, defaultdict
 
 from linkrank.operators import bow_tie, parse
+from linkrank.operators.rank import LOOP_SETTINGS
 from linkrank.plans import over_tables
+from linkrank.sources import storage
 
 
 def plain_bow_tie(pages):
@@ -47,3 +49,19 @@ def test_whole_wikis(spark, data_root):
     pages = [tuple(r) for r in parse.pages_of(over_tables.read_dump(spark, folder)).select("corpus", "title", "links").collect()]
     rows = over_tables.bow_tie(spark, folder).collect()
     assert len(rows) == len(set(rows)) and set(map(tuple, rows)) == plain_bow_tie(pages)
+
+
+def test_a_step_shuffles_only_what_nodes_send(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return storage.materialize(df)
+
+    monkeypatch.setattr(bow_tie, "materialize", noted)
+    links = spark.createDataFrame([(i, i + 1) for i in range(4)] + [(7, 8)], "src long, dst long")
+    nodes = spark.createDataFrame([(i, i == 1) for i in range(9)], "node long, start boolean")
+    with storage.session_settings(spark, LOOP_SETTINGS):
+        assert sorted(r.node for r in bow_tie.reachable(links, nodes).collect()) == [1, 2, 3, 4]
+    # The first two partition links and nodes; from then on neither moves.
+    assert len(plans) == 6 and all(plan.count("Exchange") == 1 for plan in plans[2:])
