@@ -97,3 +97,16 @@ def test_no_pages(spark):
 def test_whole_wikis(spark, tables):
     pages = [tuple(r) for r in parse.pages_of(over_tables.read_dump(spark, tables)).select("corpus", "title", "links").collect()]
     check(pages, over_tables.link_communities(spark, tables).collect())
+
+
+def test_rounds_move_numbers_not_titles(spark, monkeypatch):
+    moved, move = [], communities._move
+
+    def noted(ends, nodes, turn):
+        moved.extend(kind for df in (ends, nodes) for _, kind in df.dtypes)
+        return move(ends, nodes, turn)
+
+    monkeypatch.setattr(communities, "_move", noted)
+    rows = communities.link_communities(spark.createDataFrame([("w", "A", ["B"]), ("v", "B", ["A", "C"])], PAGES)).collect()
+    assert {(r.corpus, r.node, r.community, r.size) for r in rows} == {("w", n, "A", 2) for n in "AB"} | {("v", n, "A", 3) for n in "ABC"}
+    assert moved and "string" not in moved
