@@ -50,6 +50,22 @@ def test_closeness_of_small_graphs_is_exact(spark):
     assert closeness.closeness(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_closeness_by_articles_drawn_and_by_sketches(spark):
+    rng = random.Random(5)
+    titles = [f"T{i}" for i in range(500)]
+    pages = [("w", t, sorted(set(rng.choices(titles, k=4)))) for t in titles] + [("w", f"C{i}", [f"C{i + 1}"]) for i in range(9)]
+    exact = plain_closeness(pages)
+
+    def error(drawn):
+        found = closeness.closeness(spark.createDataFrame(pages, PAGES), drawn=drawn).collect()
+        assert {(r.corpus, r.node) for r in found} == set(exact) and len(found) == len(exact)
+        assert all(r.closeness == pytest.approx(exact[r.corpus, r.node]) for r in found if r.node.startswith("C"))
+        return sorted(abs(r.closeness - exact[r.corpus, r.node]) / (exact[r.corpus, r.node] or 1) for r in found)[int(0.95 * len(found))]
+
+    # All articles drawn, most of them, and too few of them to tell.
+    assert error(512) < 1e-9 < error(320) < 0.1 and 1e-9 < error(8) < 0.1
+
+
 def test_closeness_of_whole_wikis_is_near(spark, tables):
     pages = [tuple(r) for r in parse.pages_of(over_tables.read_dump(spark, tables)).select("corpus", "title", "links").collect()]
     exact, near = plain_closeness(pages), defaultdict(list)
