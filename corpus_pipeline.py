@@ -42,11 +42,13 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
     """
     use_small_batches(spark)
     found = near_duplicates.near_duplicates(docs)
-    firsts = docs.join(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id"), "doc_id", "left_anti").select(docs.columns)
-    # Only rows that are repeated are compared, so the other texts are not shuffled.
+    # Written out first, these lists of ids have a known size: while they are small, no text is shuffled.
+    copies = write_out(found.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct(), "copied-documents")
     repeated = write_out(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-documents")
-    return firsts.join(repeated, "doc_id", "left_anti").select(docs.columns).unionAll(
-        firsts.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
+    once = docs.join(copies.unionAll(repeated), "doc_id", "left_anti").select(docs.columns)
+    # Only rows that are repeated are compared.
+    return once.unionAll(docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti")
+                         .select(docs.columns).dropDuplicates(["doc_id"]))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

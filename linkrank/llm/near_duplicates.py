@@ -268,7 +268,7 @@ def class_links(items: DataFrame) -> DataFrame:
         "class", "size", "p.shingle", "p.n"))
     # Classes alike share their commonest prefix shingle, hence its smallest class.
     smallest = prefix.groupBy("shingle").agg(F.min("class").alias("smallest"))
-    labels = prefix.join(smallest, "shingle").groupBy("class").agg(F.max_by("smallest", F.struct("n", "shingle")).alias("label"))
+    labels = materialize(prefix.join(smallest, "shingle").groupBy("class").agg(F.max_by("smallest", F.struct("n", "shingle")).alias("label")))
     counts = labels.groupBy("label").agg(F.count("*").alias("count"))
     # Several deals of a large group's classes into blocks join what one deal leaves apart.
     deals = F.explode(F.when(F.col("count") > BLOCK // 2, F.sequence(F.lit(1), F.lit(DEALS))).otherwise(F.array(F.lit(1))))

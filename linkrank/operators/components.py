@@ -16,16 +16,16 @@ def _hang_on_smallest(links: DataFrame, smallest: DataFrame) -> DataFrame:
     return links.join(smallest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u > v")
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v")))
+def _large_star(links: DataFrame, tasks: int) -> DataFrame:
+    both = links.unionAll(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).coalesce(tasks)
     smallest = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("m"))
     return _hang_on_smallest(both.where("v > u"), smallest).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, tasks: int) -> DataFrame:
     # Every link runs from the larger node to the smaller one.
     smallest = links.groupBy("u").agg(F.min("v").alias("m"))
-    return _hang_on_smallest(links, smallest).unionAll(smallest.select("u", F.col("m").alias("v"))).distinct()
+    return _hang_on_smallest(links, smallest).unionAll(smallest.select("u", F.col("m").alias("v"))).coalesce(tasks).distinct()
 
 
 def _state(links: DataFrame) -> tuple:
@@ -48,9 +48,9 @@ def components(links: DataFrame) -> DataFrame:
     stars = materialize(ends.where("u > v").distinct())
     before, now = None, _state(stars)
     while now != before:
-        # Few links need few tasks, each of which leaves files behind.
-        stars = stars.coalesce(now[0] // LINKS_PER_TASK + 1)
-        stars = materialize(_small_star(_large_star(stars)))
+        # Few links need few tasks, each of which leaves files behind. What fits into one needs no shuffle.
+        tasks = now[0] // LINKS_PER_TASK + 1
+        stars = materialize(_small_star(_large_star(stars.coalesce(tasks), tasks), tasks))
         before, now = now, _state(stars)
     leaves = stars.select(F.col("u").alias("node"), F.col("v").alias("component"))
     centres = stars.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()

@@ -37,6 +37,11 @@ def test_near_duplicate_stage_keeps_one_of_each_group(spark, documents):
     assert ids(kept) == [*range(120), 300, 301, 302, 303]
 
 
+def test_near_duplicate_stage_shuffles_no_texts_to_drop_a_few(spark, documents):
+    plan = pipeline.keep_one_of_near_duplicates(spark, documents, "")._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_secret_stage_changes_texts_with_secrets_only(spark, documents):
     changed = pipeline.redact_secrets(spark, documents, "")
     assert changed.columns == documents.columns and ids(changed) == ids(documents)
